@@ -36,7 +36,7 @@ def _regex_literal(sep: str) -> str:
 
 def strict_int32(text: Column) -> Column:
     """An optional sign and ASCII digits, nothing else, within signed 32-bit range; else null."""
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike("^[+-]?[0-9]+\\z"), text.try_cast("int"))
 
 
 def trimmed_int32(text: Column) -> Column:

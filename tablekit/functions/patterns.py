@@ -35,5 +35,5 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append("\\Q" + ch + "\\E" if not ch.isalnum() else ch)
         i += 1
-    out.append("$")
+    out.append("\\z")
     return "".join(out)

@@ -89,3 +89,32 @@ def snapshots(spark: SparkSession, root: str) -> list[str]:
         for name in list_children(spark, root)
         if name.startswith("snapshot=") and ".staging-" not in name
     ]
+
+
+def write_tables_once(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> bool:
+    """Write several tables as one unit: all of them appear under ``path`` or none does.
+
+    Each table is written to ``<staging>/<name>`` and the staging folder is renamed to
+    ``path`` only after every write has finished.
+    """
+    first = next(iter(tables.values()))
+    spark = first.sparkSession
+    if exists(spark, path):
+        return False
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    fs, staging_path = _fs_path(spark, staging)
+    try:
+        for name, df in tables.items():
+            df.write.mode("errorifexists").format(fmt).save(f"{staging}/{name}")
+        _, target = _fs_path(spark, path)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(staging_path, target):
+            if exists(spark, path):
+                fs.delete(staging_path, True)
+                return False
+            raise RuntimeError(f"could not move {staging} to {path}")
+    except BaseException:
+        if fs.exists(staging_path):
+            fs.delete(staging_path, True)
+        raise
+    return True
