@@ -17,4 +17,4 @@ def names() -> list[str]:
 def load(name: str) -> str:
     """SQL text of ``name`` with ``{other}`` placeholders expanded."""
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z_0-9]+)\}", lambda m: load(m.group(1)), text)
+    return re.sub(r"\{([a-z][a-z_0-9]*)\}", lambda m: load(m.group(1)), text)
