@@ -286,3 +286,37 @@ def decode_codes(spark: SparkSession, root: str) -> DataFrame:
     return emp.withColumn("source", F.lit("employee")).select(*cols).unionByName(
         led.withColumn("source", F.lit("ledger")).select(*cols)
     )
+
+
+def append_employees(spark: SparkSession, root: str, rows: DataFrame, now: dt.datetime = NOW,
+                     source_as: str = "source_id") -> DataFrame:
+    """Insert ``rows`` (partial employee records with a ``source_as`` column) under fresh
+    ids above every employee id, revision id and revision number; write the employee
+    table with them appended and return the inserted records."""
+    ws = job_dir(spark, "append_employees", table_path(root, "employee"), table_path(root, "employee_revisions"))
+    emp = _t(spark, root, "employee")
+    revs = _t(spark, root, "employee_revisions")
+    reserved = [revs.select("id"), revs.select(F.col("revision_id").alias("id"))]
+    new = records.append_rows(emp, rows, records.EMPLOYEE, now, reserved=reserved)
+    storage.write_once(new, f"{ws}/inserted")
+    inserted = spark.read.parquet(f"{ws}/inserted")
+    storage.write_once(emp.unionByName(inserted.drop(source_as)), f"{ws}/employee")
+    return inserted.select("id", source_as, *records.EMPLOYEE.columns[1:])
+
+
+# Tables kept in their own databases; others live in the default database.
+TABLE_ROUTES = {"ledger": "finance", "ledger_import": "finance", "employee": "staff", "department": "staff"}
+
+
+def database_table_io(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger and employee tables to the databases their routes name (the job
+    folder holds the database locations) and read the ledger back from its database."""
+    from tablekit.sources import catalog
+
+    ws = job_dir(spark, "database_table_io", root)
+    suffix = ws.rsplit("/", 1)[-1]
+    routes = {t: f"{db}_{suffix}" for t, db in TABLE_ROUTES.items()}
+    locations = {db: f"{ws}/{db}.db" for db in routes.values()}
+    for table in ("ledger", "employee"):
+        catalog.write_routed(_t(spark, root, table), table, routes, locations=locations)
+    return catalog.read_routed(spark, "ledger", routes)
