@@ -35,11 +35,18 @@ def export_json(df: DataFrame, path: str) -> bool:
                       options={"timestampFormat": ISO_TS, "ignoreNullFields": "false"})
 
 
+# On read, an unquoted empty field is a null and a quoted one ("") an empty string. The
+# CSV parser reports an unquoted empty field as its null marker, so the marker is set
+# to a character the writer never emits on its own.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV export back under its schema (multi-line fields allowed)."""
     return (
         spark.read.schema(schema)
-        .options(**{**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""})
+        .options(**{**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": "",
+                    "nullValue": READ_NULL_MARKER})
         .csv(path)
     )
 

@@ -21,10 +21,10 @@ def read_text_lines(spark: SparkSession, path: str, path_glob: str | None = None
     Each file is read whole by one task so that line numbers are exact; use this for
     files of a size one task can hold. Blank lines are kept.
     """
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     lines = files.select(
         F.url_decode(F.col("path")).alias("path"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
