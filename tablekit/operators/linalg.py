@@ -79,7 +79,8 @@ def low_rank_cells(cells: DataFrame, k: int = 2, value: str = "rating") -> DataF
     rows, items, n_cols = _row_matrix(cells, value)
     users = column_index(cells, "user_id")
     keyed = rows.toDF(["user_id", "vec"]).join(users, "user_id")
-    indexed = keyed.rdd.map(lambda r: IndexedRow(r["idx"], r["vec"]))
+    # The solver makes many passes over the rows; keep them cached while it runs.
+    indexed = keyed.rdd.map(lambda r: IndexedRow(r["idx"], r["vec"])).cache()
     mat = IndexedRowMatrix(indexed, users.count(), n_cols)
     svd = mat.computeSVD(k, computeU=True, rCond=1e-12)
     s = [float(v) for v in svd.s.toArray()]
@@ -90,7 +91,8 @@ def low_rank_cells(cells: DataFrame, k: int = 2, value: str = "rating") -> DataF
     u_df = spark.createDataFrame(
         svd.U.rows.map(lambda row: (int(row.index), [float(x) * s[j] for j, x in enumerate(row.vector.toArray())])),
         "idx long, us array<double>",
-    )
+    ).checkpoint()
+    indexed.unpersist()
     with_u = cells.select("user_id", "item_id", F.col(value).alias("rating")) \
         .join(users.withColumnRenamed("idx", "uidx"), "user_id") \
         .join(items.withColumnRenamed("idx", "iidx"), "item_id")

@@ -19,12 +19,13 @@ LINES = "temperature_lines"
 PUBLISH_TS = 1
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed measurement lines ``(path, line_no, line)`` of the input folder."""
     configure_session(spark)
     return read_table(spark, root, LINES).select("path", "line_no", "line")
 
 
-def _grains_from_readings(readings: DataFrame) -> DataFrame:
+def grains_from_readings(readings: DataFrame) -> DataFrame:
     return stats.rollup_grains(stats.partial_stats(readings))
 
 
@@ -44,7 +45,7 @@ def report_from_grains(grains: DataFrame) -> DataFrame:
 
 def parse_reading_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line classified, with typed fields for the usable ones."""
-    return parse_reading_lines(_lines(spark, root))
+    return parse_reading_lines(landed_lines(spark, root))
 
 
 def temperature_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,10 +61,10 @@ def temperature_report_job(spark: SparkSession, root: str) -> DataFrame:
     A rerun finds every output in place and changes nothing.
     """
     ws = job_dir(spark, "temperature_report", table_path(root, LINES))
-    lines = _lines(spark, root)
+    lines = landed_lines(spark, root)
     write_once(parse_reading_lines(lines), f"{ws}/classified", partition_by=["status", "year"])
     readings = spark.read.parquet(f"{ws}/classified/status={OK}")
-    write_once(_grains_from_readings(readings), f"{ws}/grains")
+    write_once(grains_from_readings(readings), f"{ws}/grains")
     grains = spark.read.parquet(f"{ws}/grains")
     cells = kv.with_version(kv.stats_to_cells(grains), PUBLISH_TS)
     write_snapshot(cells, f"{ws}/cells", str(PUBLISH_TS))
@@ -76,9 +77,15 @@ def quarantine(spark: SparkSession, report_dir: str) -> DataFrame:
     return classified.where(F.col("status") != OK).select("path", "line_no", "status")
 
 
+def temperature_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable landed lines with the reason, as the report run records them."""
+    temperature_report_job(spark, root)
+    return quarantine(spark, job_dir(spark, "temperature_report", table_path(root, LINES)))
+
+
 def temperature_cells_job(spark: SparkSession, root: str) -> DataFrame:
     """The report's statistics as text cells under one shared row-key space."""
-    grains = _grains_from_readings(usable_readings(_lines(spark, root)))
+    grains = grains_from_readings(usable_readings(landed_lines(spark, root)))
     return kv.stats_to_cells(grains)
 
 
@@ -86,8 +93,8 @@ def temperature_report_sql_job(spark: SparkSession, root: str) -> DataFrame:
     """The table path: load the readings table once, compute four grains with truncated
     means, publish cells of the non-empty groups."""
     ws = job_dir(spark, "temperature_report_sql", table_path(root, LINES))
-    table = landing.load_readings_table(_lines(spark, root), f"{ws}/readings")
-    write_once(_grains_from_readings(table), f"{ws}/grains")
+    table = landing.load_readings_table(landed_lines(spark, root), f"{ws}/readings")
+    write_once(grains_from_readings(table), f"{ws}/grains")
     grains = spark.read.parquet(f"{ws}/grains")
     cells = kv.with_version(kv.stats_to_cells(grains), PUBLISH_TS)
     write_snapshot(cells, f"{ws}/cells", str(PUBLISH_TS))
@@ -106,24 +113,24 @@ def temperature_report_sql_job(spark: SparkSession, root: str) -> DataFrame:
 def load_readings_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Create the year-partitioned readings table if absent and return it."""
     ws = job_dir(spark, "load_readings_table", table_path(root, LINES))
-    return landing.load_readings_table(_lines(spark, root), f"{ws}/readings")
+    return landing.load_readings_table(landed_lines(spark, root), f"{ws}/readings")
 
 
 def mean_floor_by_grain_job(spark: SparkSession, root: str) -> DataFrame:
     """Floored means per year, per area and per year and area."""
-    return stats.mean_floor_by_grain(usable_readings(_lines(spark, root)))
+    return stats.mean_floor_by_grain(usable_readings(landed_lines(spark, root)))
 
 
 def area_year_value_lists_job(spark: SparkSession, root: str) -> DataFrame:
     """Every usable value of each area and year as one sorted list."""
-    readings = usable_readings(_lines(spark, root))
+    readings = usable_readings(landed_lines(spark, root))
     return stats.value_lists(readings, keys=("area", "year"))
 
 
 def limit_area_groups_job(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """Area statistics of the first ``n`` areas in code-point order."""
     report = report_from_grains(
-        _grains_from_readings(usable_readings(_lines(spark, root)))
+        grains_from_readings(usable_readings(landed_lines(spark, root)))
     ).where(F.col("grain") == "area")
     return stats.limit_groups(
         report.select("area", "n", "max_value", "min_value", "range_value", "avg_value"),
@@ -134,15 +141,15 @@ def limit_area_groups_job(spark: SparkSession, root: str, n: int = 100) -> DataF
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Comma-separated token counts over all landed lines."""
-    return stats.word_count(_lines(spark, root))
+    return stats.word_count(landed_lines(spark, root))
 
 
 def file_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     """Landed files with their names, line counts and sizes."""
-    return landing.file_inventory(_lines(spark, root))
+    return landing.file_inventory(landed_lines(spark, root))
 
 
 def land_matching_files_job(spark: SparkSession, root: str, pattern: str = "*.txt") -> DataFrame:
     """Land the lines of files matching ``pattern`` into a raw table, once."""
     ws = job_dir(spark, "land_matching_files", table_path(root, LINES), pattern)
-    return landing.land_matching_files(_lines(spark, root), pattern, f"{ws}/raw")
+    return landing.land_matching_files(landed_lines(spark, root), pattern, f"{ws}/raw")
