@@ -133,11 +133,12 @@ def condition(kind: str, column: str, *args) -> Column:
 
 
 def filter_conditions(df: DataFrame, conditions: Iterable[tuple]) -> DataFrame:
-    """Rows satisfying every condition (see ``condition``); nulls fail."""
-    cond = F.lit(True)
+    """Rows satisfying every condition (see ``condition``). A null comparison is not
+    true, so the row is dropped; the conditions stay plain comparisons so that they
+    push down to the scan."""
     for spec in conditions:
-        cond = cond & F.coalesce(condition(*spec), F.lit(False))
-    return df.where(cond)
+        df = df.where(condition(*spec))
+    return df
 
 
 def nest_children(parent: DataFrame, child: DataFrame, fk: str, child_key: str = "id",

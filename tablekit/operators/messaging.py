@@ -185,32 +185,42 @@ def delivery_fallback(attempts: DataFrame) -> DataFrame:
 
 def device_activity(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """One health row per device seen in the messages: registration, kept messages,
-    redeliveries, gaps, missing numbers, restarts, late arrivals and active period."""
-    totals = messages.groupBy("device").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_SECONDS} SECONDS")).alias("late"),
+    redeliveries, gaps, missing numbers, restarts, late arrivals and active period.
+
+    One aggregation per publish gives its first arrival, its copies and its late copies;
+    every per-device count is rolled up from that, and sequence steps are read from the
+    same first arrivals.
+    """
+    late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_SECONDS} SECONDS")
+    publishes = messages.groupBy(*PUBLISH_KEY).agg(
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_if(late).alias("_late"),
+    )
+    per_device = publishes.groupBy("device").agg(
+        F.count(F.lit(1)).alias("messages"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("redeliveries"),
+        F.sum("_late").alias("late"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    deduped = dedupe_deliveries(messages)
-    kept = deduped.groupBy("device").agg(F.count(F.lit(1)).alias("messages"))
-    gaps = sequence_gaps(deduped).groupBy("device").agg(
+    steps = sequence_gaps(publishes.select(*ENVELOPE)).groupBy("device").agg(
         F.count_if(F.col("kind") == "gap").alias("gaps"),
         F.sum(F.when(F.col("kind") == "gap", F.col("missing")).otherwise(0)).alias("missing"),
         F.count_if(F.col("kind") == "restart").alias("restarts"),
     )
     reg = registry.select("device").distinct().withColumn("registered", F.lit(True))
-    out = totals.join(kept, "device", "left").join(gaps, "device", "left").join(reg, "device", "left")
+    out = per_device.join(steps, "device", "left").join(reg, "device", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "device",
         F.coalesce("registered", F.lit(False)).alias("registered"),
-        F.coalesce("messages", zero).alias("messages"),
-        (F.col("_rows") - F.coalesce("messages", zero)).alias("redeliveries"),
+        F.col("messages").cast("long"),
+        F.col("redeliveries").cast("long"),
         F.coalesce("gaps", zero).alias("gaps"),
         F.coalesce("missing", zero).cast("long").alias("missing"),
         F.coalesce("restarts", zero).alias("restarts"),
-        F.col("late").cast("long").alias("late"),
+        F.col("late").cast("long"),
         "first_ts",
         "last_ts",
     )
