@@ -15,3 +15,8 @@ def local_to_utc(local: Column, zone: str) -> Column:
     zone, which the jobs pin to UTC (``tablekit.session.configure_session``).
     """
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), local).cast("timestamp")
+
+
+def convert_zone(local: Column, from_zone: str, to_zone: str) -> Column:
+    """A naive wall-clock time in ``from_zone`` as the wall-clock time in ``to_zone``."""
+    return F.convert_timezone(F.lit(from_zone), F.lit(to_zone), local)

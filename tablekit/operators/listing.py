@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A list's display columns, in the given order."""
+    return df.select(*columns)
+
+
 def lookup_parent(child: DataFrame, parent: DataFrame, fk: str, label: str = "name",
                   alias: str = "parent", key: str = "id") -> DataFrame:
     """Each child row with its parent's ``label`` as ``alias``; rows without a parent keep

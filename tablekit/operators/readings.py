@@ -89,3 +89,25 @@ def parse_table_lines(lines: DataFrame) -> DataFrame:
             "year",
         )
     )
+
+
+ON_ERROR = ("fail", "null", "drop")
+
+
+def parse_readings(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Typed readings ``(year, area, type, value)`` with a policy for unusable lines:
+    ``fail`` stops the job at the first unusable line, naming it; ``null`` keeps the row
+    with null fields; ``drop`` leaves it out."""
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    parsed = parse_reading_lines(lines)
+    if on_error == "drop":
+        parsed = parsed.where(F.col("status") == OK)
+    elif on_error == "fail":
+        check = F.when(
+            F.col("status") != OK,
+            F.raise_error(F.concat(F.lit("unusable line "), F.col("path"), F.lit(":"),
+                                   F.col("line_no").cast("string"), F.lit(" ("), F.col("status"), F.lit(")"))),
+        )
+        parsed = parsed.where(check.isNull())
+    return parsed.select("year", "area", "type", "value")

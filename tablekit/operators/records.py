@@ -190,3 +190,25 @@ def bulk_update(df: DataFrame, selection: Column, edits: dict[str, Column], spec
          if c in assigned else F.col(c))
         for c in df.columns
     ])
+
+
+def apply_edits(df: DataFrame, edits: DataFrame, columns, spec: TableSpec, now: dt.datetime) -> DataFrame:
+    """Per-row edits: ``edits`` holds the key and new values of ``columns`` for some rows
+    (a null is a value to assign). Edited rows take the new values and fresh save-time
+    columns; keys absent from the table are ignored; other rows keep every value."""
+    key = spec.key
+    new = edits.select(F.col(key).alias("_ek"), *[F.col(c).alias(f"_new_{c}") for c in columns],
+                       F.lit(True).alias("_edited"))
+    joined = df.join(new, df[key] == new["_ek"], "left")
+    hit = F.coalesce(F.col("_edited"), F.lit(False))
+    autos = _now_columns(spec, now)
+    schema = dict(df.dtypes)
+    out = []
+    for c in df.columns:
+        if c in columns:
+            out.append(F.when(hit, F.col(f"_new_{c}").cast(schema[c])).otherwise(F.col(c)).alias(c))
+        elif c in autos:
+            out.append(F.when(hit, autos[c].cast(schema[c])).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)

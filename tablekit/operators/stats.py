@@ -134,3 +134,11 @@ def word_count(lines: DataFrame, column: str = "line", sep: str = ",") -> DataFr
 
     tokens = lines.select(F.explode(split_fields(F.col(column), sep)).alias("token"))
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+
+
+def stats_at_grain(readings: DataFrame, grain: str, value: str = "value") -> DataFrame:
+    """The report at one grain: ``all`` (overall), ``year``, ``area`` or ``year_area``.
+    Columns the grain lacks are dropped."""
+    keys = {"all": [], "year": ["year"], "area": ["area"], "year_area": ["year", "area"]}[grain]
+    rows = stats_report(readings, value).where(F.col("grain") == grain)
+    return rows.select(*keys, "n", "max_value", "min_value", "range_value", "avg_value")

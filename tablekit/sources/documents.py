@@ -51,3 +51,12 @@ def scan_documents(df: DataFrame, column: str, schema: list[tuple[str, str]],
     if keep_invalid:
         return parsed.select(*keep, *fields, valid.alias("valid"))
     return parsed.where(valid).select(*keep, *fields)
+
+
+def read_json_documents(spark, path: str, schema: str | None = None) -> DataFrame:
+    """Read a JSON-lines export of a document collection. With a schema, absent fields
+    are null; without one the schema is inferred from the data."""
+    reader = spark.read.option("mode", "PERMISSIVE").option("allowSingleQuotes", "false")
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)

@@ -53,3 +53,19 @@ def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_json_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", ISO_TS).json(path)
+
+
+def export_xml(df: DataFrame, path: str, row_tag: str = "row", root_tag: str = "rows") -> bool:
+    """Write ``df`` once as XML, one ``row_tag`` element per record."""
+    return write_once(df, path, fmt="xml",
+                      options={"rowTag": row_tag, "rootTag": root_tag, "timestampFormat": ISO_TS})
+
+
+def read_xml_export(spark: SparkSession, path: str, schema: str, row_tag: str = "row") -> DataFrame:
+    return spark.read.schema(schema).option("rowTag", row_tag).option("timestampFormat", ISO_TS).xml(path)
+
+
+def export_table(df: DataFrame, path: str, fmt: str = "csv") -> bool:
+    """Export records as ``csv`` (with a header), ``json`` (lines) or ``xml``."""
+    writers = {"csv": export_csv, "json": export_json, "xml": export_xml}
+    return writers[fmt](df, path)

@@ -81,3 +81,44 @@ def ingest(messages: DataFrame, registry: DataFrame, store: str, checkpoint: str
     checkpoint.
     """
     run_until_caught_up(run_dedupe(registered_stream(messages, registry), store, checkpoint, decode=True))
+
+
+def dedupe_within_delay(messages: DataFrame, delay: str = "6 hours") -> DataFrame:
+    """Redelivery removal with bounded state: a publish is remembered until the event-time
+    watermark passes ``ts + delay``, so state holds only the recent publishes. A copy
+    arriving later than that is kept as a new row, and within the delay the first copy
+    processed is kept. Use it when redeliveries are known to arrive within ``delay``."""
+    return messages.withWatermark("ts", delay).dropDuplicatesWithinWatermark(messaging.PUBLISH_KEY)
+
+
+def keep_latest(n: int, store: str):
+    """A ``foreachBatch`` writer keeping each device's ``n`` newest messages: every batch
+    merges the previous snapshot with its rows and writes the next snapshot under its
+    batch id, so the state is at most ``n`` rows per device."""
+    from tablekit.sources.storage import snapshots, write_snapshot
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        name = batch_name(batch_id)
+        older = [s for s in snapshots(spark, store) if s < name]
+        rows = batch.select(*messaging.ENVELOPE)
+        if older:
+            prev = spark.read.parquet(f"{store}/snapshot={older[-1]}").select(*messaging.ENVELOPE)
+            rows = prev.unionByName(rows)
+        write_snapshot(messaging.latest_per_device(rows, n), store, name)
+
+    return write
+
+
+def run_keep_latest(messages: DataFrame, store: str, checkpoint: str, n: int = 90):
+    return (
+        messages.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(keep_latest(n, store)).trigger(availableNow=True).start()
+    )
+
+
+def latest_snapshot(spark: SparkSession, store: str) -> DataFrame:
+    from tablekit.sources.storage import snapshots
+
+    done = snapshots(spark, store)
+    return spark.read.parquet(f"{store}/snapshot={done[-1]}")

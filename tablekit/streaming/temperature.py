@@ -52,15 +52,20 @@ def process_batch(out: str):
     return step
 
 
-def start(lines: DataFrame, out: str, checkpoint: str):
-    """Start the incremental report over a stream of ``(path, line_no, line)`` rows."""
-    return (
+def start(lines: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Start the incremental report over a stream of ``(path, line_no, line)`` rows.
+
+    By default the query processes what has landed and stops (``availableNow``), for
+    runs on a schedule or per uploaded file; with ``every`` (for example
+    ``"10 minutes"``) it keeps running and checks for new files at that interval.
+    """
+    writer = (
         lines.select("path", "line_no", "line").writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(process_batch(out))
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def run(lines: DataFrame, out: str, checkpoint: str) -> None:
