@@ -104,17 +104,23 @@ def decode_payloads(messages: DataFrame, keep_invalid: bool = True) -> DataFrame
     return out if keep_invalid else out.where("valid")
 
 
-def sequence_gaps(deduped: DataFrame) -> DataFrame:
+# Length of the time slices a device's sequence is cut into for ordering.
+SLICE_SECONDS = 60
+
+
+def sequence_gaps(deduped: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Non-consecutive sequence steps per device: ``repeat``, ``gap`` (with the count of
     missing numbers) and ``restart``.
 
     Rows are ordered by ts, received_at, sequence. Each device's sequence is cut into
-    days, so a very active device is spread over many tasks.
+    time slices of ``slice_seconds``, so a very active device is spread over many
+    tasks; slices are linked through one summary row each.
     """
     seqs = decode_payloads(deduped, keep_invalid=False).where(F.col("sequence").isNotNull()) \
         .select("device", "ts", "received_at", "sequence")
+    time_slice = F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000))
     stepped = with_previous(
-        seqs, "device", F.to_date("ts"), ["ts", "received_at", "sequence"], ["sequence"]
+        seqs, "device", time_slice, ["ts", "received_at", "sequence"], ["sequence"]
     ).where(F.col("prev_sequence").isNotNull())
     prev, nxt = F.col("prev_sequence"), F.col("sequence")
     kind = (

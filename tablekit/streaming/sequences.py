@@ -1,0 +1,70 @@
+"""Sequence steps (repeats, gaps, restarts) on a message stream.
+
+Rows can arrive out of order, so a device's rows are held in keyed state until the
+event-time watermark passes them; only then is their order final, and the steps
+between them are reported. State per device is the last reported row plus the rows
+still inside the watermark delay.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tablekit.operators import messaging
+
+STEP_SCHEMA = "device string, kind string, prev_seq long, next_seq long, missing long, at timestamp"
+STATE_SCHEMA = "last_seq long, pending string"
+
+
+def _kind(prev: int, nxt: int):
+    if nxt == prev + 1:
+        return None
+    if nxt == prev:
+        return "repeat"
+    return "gap" if nxt > prev + 1 else "restart"
+
+
+def _steps(key, frames, state):
+    """Per device: buffer rows, release those at or behind the watermark in order, and
+    report their non-consecutive steps."""
+    (device,) = key
+    last_seq, pending = None, []
+    if state.exists:
+        last_seq, text = state.get
+        pending = json.loads(text)
+    for pdf in frames:
+        for ts, recv, seq in zip(pdf["ts"], pdf["received_at"], pdf["sequence"]):
+            pending.append([int(pd.Timestamp(ts).value // 1000), int(pd.Timestamp(recv).value // 1000), int(seq)])
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    ready = sorted(r for r in pending if r[0] <= watermark_us)
+    held = [r for r in pending if r[0] > watermark_us]
+    out = []
+    for ts, _, seq in ready:
+        if last_seq is not None:
+            kind = _kind(last_seq, seq)
+            if kind:
+                out.append((device, kind, last_seq, seq, seq - last_seq - 1 if kind == "gap" else 0,
+                            pd.Timestamp(ts, unit="us")))
+        last_seq = seq
+    state.update((last_seq, json.dumps(held)))
+    if held:
+        state.setTimeoutTimestamp(max(r[0] for r in held) // 1000 + 1)
+    yield pd.DataFrame(out, columns=["device", "kind", "prev_seq", "next_seq", "missing", "at"])
+
+
+def stream_sequence_gaps(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Steps of each device's sequence numbers on a stream of first arrivals.
+
+    Rows later than ``delay`` behind the newest event time may be dropped by the
+    watermark; within it, late rows fall into place before any step is reported.
+    """
+    seqs = messaging.decode_payloads(messages, keep_invalid=False).where(F.col("sequence").isNotNull())
+    keyed = seqs.select("device", "ts", "received_at", "sequence").withWatermark("ts", delay)
+    return keyed.groupBy("device").applyInPandasWithState(
+        _steps, STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )

@@ -39,7 +39,7 @@ def test_sequence_steps(spark):
 
 
 def test_sequence_steps_cross_day_boundaries(spark):
-    rows = [("d1", "t", json.dumps({"sequence": s}), T0 + dt.timedelta(hours=10 * i), at(0)) for i, s in
+    rows = [("d1", "t", json.dumps({"sequence": s}), T0 + dt.timedelta(seconds=50 * i), at(0)) for i, s in
             enumerate([0, 1, 2, 5, 6])]
     df = spark.createDataFrame(rows, ENV)
     got = [(r.kind, r.prev_seq, r.next_seq) for r in messaging.sequence_gaps(df).collect()]
