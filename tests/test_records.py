@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,7 +1,6 @@
 """Streaming jobs equal their batch definitions however input is split, batched and
 restarted."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators import messaging
