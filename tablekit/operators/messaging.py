@@ -46,14 +46,11 @@ def device_registry(changes: DataFrame) -> DataFrame:
     the greatest ``change_id`` decides: ``create`` registers, ``delete`` removes. The
     row reports that deciding create's id, time, thing type and address.
     """
-    wipe = changes.where(F.col("op") == "delete_all").agg(F.max("change_id").alias("_wipe"))
-    counted = (
-        changes.where(F.col("op").isin("create", "delete") & F.col("device").isNotNull())
-        # One-row aggregate joined on a constant key: every change sees the last wipe.
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(wipe.withColumn("_one", F.lit(1))), "_one")
-        .where(F.col("_wipe").isNull() | (F.col("change_id") > F.col("_wipe")))
-    )
+    # The last wipe is one number: aggregated once, then used as a literal filter.
+    wipe = changes.where(F.col("op") == "delete_all").agg(F.max("change_id")).first()[0]
+    counted = changes.where(F.col("op").isin("create", "delete") & F.col("device").isNotNull())
+    if wipe is not None:
+        counted = counted.where(F.col("change_id") > F.lit(wipe))
     decided = counted.groupBy("device").agg(
         F.max_by(F.struct("op", "change_id", "ts", "thing_type", "ip"), "change_id").alias("_d")
     )

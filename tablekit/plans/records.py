@@ -217,13 +217,13 @@ def employee_change_list(spark: SparkSession, root: str, query: str = "li", depa
         & (F.col("department_id") == department_id)
         & listing.date_parts_predicate("create_time", year)
     )
-    counts = listing.count_matches(rows, match)
+    # The two counts come from one aggregation and are attached to the page as literals.
+    matched, total = listing.count_matches(rows, match).first()
     page_rows = listing.paginate(rows.where(match), page, per_page, order=["-id"])
-    # counts is a single row; joining it on a constant key attaches it to the page.
-    out = page_rows.withColumn("_one", F.lit(1)).join(
-        F.broadcast(counts.withColumn("_one", F.lit(1))), "_one"
+    return page_rows.select(
+        "position", *LISTING_COLUMNS,
+        F.lit(matched).cast("long").alias("matched"), F.lit(total).cast("long").alias("total"),
     )
-    return out.select("position", *LISTING_COLUMNS, "matched", "total")
 
 
 def copy_employees(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
