@@ -107,6 +107,7 @@ def test_publish_payload_matches_client_encoding(spark, sf0001):
     assert sorted(r.payload for r in real) == sorted(want)
 
 
+# Made-up server log lines in both prefixes, with an error, its traceback and a timing line.
 LOG_LINES = [
     "[2019-08-04 09:02:01,123] [django.request.middlewares.process_view:41] INFO: 请求: /api/a/?user=x, method: GET, 执行时间: 9.5e-05, 进程信息: web-1-42",
     "[2019-08-04 09:02:02,000] [middlewares.process_view:45] ERROR: 请求: /api/b/, method: POST, 执行时间: 0.25, 进程信息: web-1-42, 出现错误: bad, input",

@@ -17,6 +17,7 @@ NOW = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
 @pytest.fixture()
 def people(spark):
+    # Made-up employees and departments.
     emp = spark.createDataFrame([
         (1, "Li Wei", 3), (2, "Ann", 3), (3, "Bob", None), (4, "a%b_c", 9), (5, "ALICE", 1),
     ], "id long, name string, department_id long")
@@ -142,6 +143,7 @@ def ledger(spark):
 
 
 def test_import_preview_labels_rows(spark, ledger):
+    # Made-up import rows, several of them deliberately malformed.
     rows = spark.createDataFrame([
         (1, 1, " 1 ", "rent", " 100.0", "1", "x"),
         (1, 2, "2", "salary", "50.5", "1", "x"),
@@ -218,3 +220,52 @@ def test_history_against_pandas(spark, sf0001):
     hist = history.revision_history(revs).toPandas()
     assert len(hist) == len(pdf)
     assert (hist.groupby("id").version.max() == hist.groupby("id").versions.max()).all()
+
+
+def _sequential_upsert(ledger_rows, import_rows, now):
+    """Apply import batches one at a time, in order, with the preview rules."""
+    import re
+
+    def strip(v):
+        return None if v is None else re.sub(r"^[ \t\r\n\v\f]+|[ \t\r\n\v\f]+$", "", v)
+
+    state = {r["id"]: (r["name"], r["money"], r["type"]) for r in ledger_rows}
+    fresh = []
+    batches = {}
+    for r in import_rows:
+        batches.setdefault(r["batch_id"], []).append(r)
+    for batch_id in sorted(batches):
+        parsed, bad = [], False
+        for r in batches[batch_id]:
+            i, m, t = strip(r["id"]), strip(r["money"]), strip(r["type"])
+            blank = i is None or i == ""
+            pid = int(i) if not blank and re.fullmatch(r"[+-]?[0-9]+", i) else None
+            ok_money = m is not None and re.fullmatch(r"[+-]?[0-9]{1,7}(\.[0-9]{1,2})?", m)
+            name = r["name"]
+            ok_name = name is not None and re.search(r"[^ ]", name) and len(name) <= 128
+            if (not blank and pid is None) or not ok_money or t not in ("0", "1") or not ok_name:
+                bad = True
+            parsed.append((pid, blank, name, Decimal(m).quantize(Decimal("0.01")) if ok_money else None,
+                           int(t) if t in ("0", "1") else None))
+        ids = [p[0] for p in parsed if p[0] is not None]
+        if bad or len(ids) != len(set(ids)):
+            continue
+        for pid, blank, name, money, typ in parsed:
+            if blank:
+                fresh.append((name, money, typ))
+            else:
+                state[pid] = (name, money, typ)
+    return state, fresh
+
+
+def test_import_upsert_equals_batch_by_batch(spark, sf001):
+    ledger = spark.read.parquet(f"{sf001}/ledger.parquet")
+    rows = spark.read.parquet(f"{sf001}/ledger_import.parquet")
+    got = imports.import_upsert(ledger, rows, NOW).collect()
+    state, fresh = _sequential_upsert([r.asDict() for r in ledger.collect()],
+                                      [r.asDict() for r in rows.collect()], NOW)
+    keyed = {r.id: (r.name, r.money, r.type) for r in got if r.id in state}
+    assert keyed == state
+    extra = sorted(((r.name, r.money, r.type) for r in got if r.id not in state), key=repr)
+    assert extra == sorted(fresh, key=repr)
+    assert min(r.id for r in got if r.id not in state) > max(state)

@@ -19,6 +19,7 @@ UTC = dt.timezone.utc
 
 
 def _landed(tmp_path):
+    # Made-up landed files, one with a blank and a malformed line.
     d = tmp_path / "01"
     d.mkdir()
     (d / "1880.txt").write_text("a,TMAX,12\na,TMIN,-19\nb,TMAX,23\n", encoding="utf-8")

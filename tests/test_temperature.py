@@ -17,6 +17,7 @@ def lines_df(spark, files):
     return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
+# Made-up landed files and lines.
 GOLDEN = {
     "/in/1880.txt": ["a,TMAX,12", "a,TMIN,-19", "b,TMAX,23"],
     "/in/1881.txt": ["a,TMAX,2", "b,TMIN,-30"],
@@ -53,6 +54,7 @@ def test_golden_floored_means(spark):
 
 
 def test_line_status_rules(spark):
+    # Deliberately malformed lines, made up for the test.
     files = {
         "/in/01/1880.txt": ["", "b,T", "c,T,x", "d,T,4,5", "e,T, +17\r", "f,T,007", "g,T,2147483648",
                             "h,T,-2147483648", "i,T,1.5"],
