@@ -20,6 +20,38 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def _rename_no_replace(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst``; False when ``dst`` already exists.
+
+    ``FileContext.rename`` without the overwrite option is atomic and refuses an existing
+    target, so two concurrent writers cannot nest one result inside the other (the plain
+    ``FileSystem.rename`` would move the source into an existing folder).
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    hadoop_fs = jvm.org.apache.hadoop.fs
+    conf = sc._jsc.hadoopConfiguration()
+    src_path, dst_path = hadoop_fs.Path(src), hadoop_fs.Path(dst)
+    try:
+        context = hadoop_fs.FileContext.getFileContext(dst_path.toUri(), conf)
+    except Exception:
+        context = None
+    if context is not None:
+        options = sc._gateway.new_array(hadoop_fs.Options.Rename, 1)
+        options[0] = hadoop_fs.Options.Rename.NONE
+        try:
+            context.rename(src_path, dst_path, options)
+            return True
+        except Exception as exc:
+            if exists(spark, dst):
+                return False
+            raise RuntimeError(f"could not move {src} to {dst}") from exc
+    fs = dst_path.getFileSystem(conf)
+    if fs.exists(dst_path):
+        return False
+    return bool(fs.rename(src_path, dst_path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
@@ -59,11 +91,9 @@ def write_once(
         writer.save(staging)
         _, target = _fs_path(spark, path)
         fs.mkdirs(target.getParent())
-        if not fs.rename(staging_path, target):
-            if exists(spark, path):
-                fs.delete(staging_path, True)
-                return False
-            raise RuntimeError(f"could not move {staging} to {path}")
+        if not _rename_no_replace(spark, staging, path):
+            fs.delete(staging_path, True)
+            return False
     except BaseException:
         if fs.exists(staging_path):
             fs.delete(staging_path, True)
@@ -108,11 +138,9 @@ def write_tables_once(tables: dict[str, DataFrame], path: str, fmt: str = "parqu
             df.write.mode("errorifexists").format(fmt).save(f"{staging}/{name}")
         _, target = _fs_path(spark, path)
         fs.mkdirs(target.getParent())
-        if not fs.rename(staging_path, target):
-            if exists(spark, path):
-                fs.delete(staging_path, True)
-                return False
-            raise RuntimeError(f"could not move {staging} to {path}")
+        if not _rename_no_replace(spark, staging, path):
+            fs.delete(staging_path, True)
+            return False
     except BaseException:
         if fs.exists(staging_path):
             fs.delete(staging_path, True)

@@ -128,3 +128,20 @@ def test_dedupe_within_delay_stream(spark, tmp_path):
                                    str(tmp_path / "ckpt"))
     run_until_caught_up(q)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_write_once_keeps_the_first_table_and_never_nests(spark, tmp_path):
+    from tablekit.sources.storage import snapshots, write_once, write_snapshot, write_tables_once
+
+    target = str(tmp_path / "t")
+    assert write_once(spark.range(5), target)
+    assert not write_once(spark.range(7), target)
+    assert spark.read.parquet(target).count() == 5
+    assert [p.name for p in tmp_path.iterdir()] == ["t"]
+    assert all(not p.is_dir() for p in (tmp_path / "t").iterdir())
+    write_snapshot(spark.range(1), str(tmp_path / "s"), "0002")
+    write_snapshot(spark.range(2), str(tmp_path / "s"), "0001")
+    assert snapshots(spark, str(tmp_path / "s")) == ["0001", "0002"]
+    assert write_tables_once({"a": spark.range(1), "b": spark.range(2)}, str(tmp_path / "pair"))
+    assert not write_tables_once({"a": spark.range(3)}, str(tmp_path / "pair"))
+    assert spark.read.parquet(str(tmp_path / "pair" / "b")).count() == 2
