@@ -1,18 +1,60 @@
 """Singular value decomposition of a sparse rating matrix and its low-rank rebuild.
 
 The matrix is kept in long form ``(user_id, item_id, rating)``; absent cells are 0.
-Rows are users and columns are items. The decomposition is Spark's distributed SVD
-(``RowMatrix.computeSVD``): the matrix stays on the executors as sparse row vectors
-and the driver holds only vectors of one row's length (the item count) and the k
-leading components. Singular values do not depend on the order of rows or columns,
-so dense column indices are assigned without a global sort.
+Rows are users and columns are items. Two routes, chosen by the column count:
+
+- Up to ``GRAM_MAX_COLUMNS`` columns, the Gram matrix AᵀA is built on the executors
+  from pairs of a row's cells (with the same skew-safe pair join as the similarity
+  jobs), and only that d×d matrix, whose size is checked, goes to the driver for its
+  eigendecomposition. U·Σ = A·V and the rebuild are computed on the executors.
+- Wider matrices use Spark's distributed SVD (``RowMatrix.computeSVD``, ARPACK): the
+  matrix stays on the executors as sparse row vectors and the driver holds vectors
+  of one row's length.
+
+Singular values do not depend on the order of rows or columns, so dense column
+indices are assigned without a global sort.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Widest matrix whose d x d Gram matrix (8 * d^2 bytes) is decomposed on the driver.
+GRAM_MAX_COLUMNS = 4096
+
+
+def gram_eigen(cells: DataFrame, value: str = "rating"):
+    """Eigenvalues (descending) and eigenvectors of AᵀA, with the column ids in index
+    order. AᵀA[i, j] = Σ over rows of a_ri * a_rj, from pairs of each row's cells."""
+    from tablekit.operators.recommend import co_rated_pairs
+
+    long = cells.select(
+        F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), F.col(value).cast("double").alias("rating")
+    )
+    off = co_rated_pairs(long).groupBy("user_a", "user_b").agg(F.sum(F.col("x") * F.col("y")).alias("g"))
+    diag = long.groupBy("user_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("g")).toArrow()
+    ids = sorted(diag.column("user_id").to_pylist())
+    pos = {c: i for i, c in enumerate(ids)}
+    gram = np.zeros((len(ids), len(ids)))
+    d_idx = np.array([pos[c] for c in diag.column("user_id").to_pylist()], dtype=np.int64)
+    gram[d_idx, d_idx] = diag.column("g").to_numpy()
+    # At most d * (d - 1) / 2 entries, d being checked against GRAM_MAX_COLUMNS; moved as Arrow.
+    entries = off.toArrow()
+    a = np.array([pos[c] for c in entries.column("user_a").to_pylist()], dtype=np.int64)
+    b = np.array([pos[c] for c in entries.column("user_b").to_pylist()], dtype=np.int64)
+    g = entries.column("g").to_numpy()
+    gram[a, b] = g
+    gram[b, a] = g
+    values, vectors = np.linalg.eigh(gram)
+    order = np.argsort(values)[::-1]
+    return values[order], vectors[:, order], ids
+
+
+def column_count(cells: DataFrame) -> int:
+    return cells.select("item_id").distinct().count()
+
 
 def column_index(cells: DataFrame, column: str) -> DataFrame:
     """Dense 0-based indices for the distinct values of ``column``: ``(column, idx)``.
@@ -52,6 +94,13 @@ def singular_values(cells: DataFrame, k: int = 10, value: str = "rating") -> Dat
     """
     from pyspark.mllib.linalg.distributed import RowMatrix
 
+    spark = cells.sparkSession
+    if column_count(cells) <= GRAM_MAX_COLUMNS:
+        values, _, ids = gram_eigen(cells, value)
+        n_rows = cells.select("user_id").distinct().count()
+        m = min(k, n_rows, len(ids))
+        sv = [float(np.sqrt(max(v, 0.0))) for v in values[:m]]
+        return spark.createDataFrame(list(enumerate(sv, start=1)), "component int, singular_value double")
     rows, _, n_cols = _row_matrix(cells, value)
     rows = rows.map(lambda p: p[1]).cache()
     n_rows = rows.count()
@@ -76,6 +125,8 @@ def low_rank_cells(cells: DataFrame, k: int = 2, value: str = "rating") -> DataF
     from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
 
     spark = cells.sparkSession
+    if column_count(cells) <= GRAM_MAX_COLUMNS:
+        return _low_rank_by_gram(cells, k, value)
     rows, items, n_cols = _row_matrix(cells, value)
     users = column_index(cells, "user_id")
     keyed = rows.toDF(["user_id", "vec"]).join(users, "user_id")
@@ -101,3 +152,24 @@ def low_rank_cells(cells: DataFrame, k: int = 2, value: str = "rating") -> DataF
     )
     approx = F.aggregate(F.zip_with("us", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     return joined.select("user_id", "item_id", "rating", approx.alias("approx"))
+
+
+def _low_rank_by_gram(cells: DataFrame, k: int, value: str) -> DataFrame:
+    """Rank-k rebuild A·V·Vᵀ at every stored cell, V being AᵀA's k leading eigenvectors.
+    V has one k-vector per column and is joined as a table; A·V is summed per row on
+    the executors."""
+    spark = cells.sparkSession
+    values, vectors, ids = gram_eigen(cells, value)
+    r = min(k, len(ids))
+    v_df = spark.createDataFrame(
+        [(c, [float(x) for x in vectors[i, :r]]) for i, c in enumerate(ids)], "item_id string, v array<double>"
+    )
+    base = cells.select("user_id", "item_id", F.col(value).cast("double").alias("rating"))
+    with_v = base.join(v_df, "item_id")
+    parts = with_v.select("user_id", F.posexplode("v").alias("j", "vj"), "rating")
+    us = parts.groupBy("user_id", "j").agg(F.sum(F.col("rating") * F.col("vj")).alias("s")) \
+        .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("j", "s"))).alias("_us")) \
+        .select("user_id", F.transform("_us", lambda e: e["s"]).alias("us"))
+    joined = with_v.join(us, "user_id")
+    approx = F.aggregate(F.zip_with("us", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    return joined.select("user_id", "item_id", "rating", approx.alias("approx"))
