@@ -40,7 +40,7 @@ def line_hashes(docs: DataFrame, doc_id: str, text: str, batches: int) -> DataFr
 
 
 class LineRuns:
-    """The levelled runs. Each holds ``hash_a``, ``hash_b`` and ``n_docs`` in hash order."""
+    """The levelled runs. Each holds line hashes in order, with ``n_docs`` and the smallest id ``first``."""
 
     def __init__(self, fanout: int = 4):
         self.fanout = fanout
@@ -49,7 +49,8 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Add the run of one batch. A line counts once for each document that holds it."""
         once = lines.where(F.col("hash_a").isNotNull()).select("id", "text_key", *HASH).distinct()
-        self._put(once.groupBy(*HASH).agg(F.count("*").alias("n_docs")), 0)
+        run = once.groupBy(*HASH).agg(F.count("*").alias("n_docs"), F.min("id").alias("first"))
+        self._put(run, 0)
 
     def _put(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -61,20 +62,21 @@ class LineRuns:
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionAll, runs).groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"))
+        return reduce(DataFrame.unionAll, runs).groupBy(*HASH).agg(
+            F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"))
 
     def frequent(self, min_docs: int) -> DataFrame:
-        """Hashes of the lines that at least ``min_docs`` documents hold."""
+        """Hashes of the lines that at least ``min_docs`` documents hold, each with its first document."""
         runs = [run for level in self.levels for run in level]
-        return self._merged(runs).where(F.col("n_docs") >= min_docs).select(*HASH)
+        return self._merged(runs).where(F.col("n_docs") >= min_docs).select(*HASH, "first")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id", text: str = "text",
-                        batches: int = 4, fanout: int = 4) -> DataFrame:
+                        batches: int = 4, fanout: int = 4, keep_first: bool = False) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    A line goes from every document when at least ``min_docs`` documents hold it. Blank
-    lines always stay. A null text counts as one empty line and comes back empty. Rows that
+    A line goes from every document when at least ``min_docs`` documents hold it; with
+    ``keep_first`` it stays in the one with the smallest id. Blank lines always stay. A null text counts as one empty line and comes back empty. Rows that
     share id and text count as one document, and each gets the same result. Columns
     ``n_lines`` and ``n_dropped`` of the input are replaced.
     """
@@ -82,7 +84,12 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_
     runs = LineRuns(fanout)
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
-    staying = lines.join(runs.frequent(min_docs).hint("merge"), HASH, "left_anti")
+    frequent = runs.frequent(min_docs).hint("merge")
+    if keep_first:
+        same = [lines[h] == frequent[h] for h in HASH]
+        staying = lines.join(frequent, [*same, ~F.col("id").eqNullSafe(F.col("first"))], "left_anti")
+    else:
+        staying = lines.join(frequent, HASH, "left_anti")
     kept = staying.groupBy(F.col("id").alias("_tk_id"), F.col("text_key").alias("_tk_key")).agg(
         F.array_sort(F.collect_set("pos")).alias("_tk_kept")
     )

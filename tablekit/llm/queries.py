@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import decontaminate, exact_dedup, line_dedup, sharding
+from tablekit.llm import decontaminate, exact_dedup, language, line_dedup, ngram_join, packing, sharding, toxicity
 from tablekit.session import configure_session
 from tablekit.sources.tables import read_table
 
@@ -43,3 +43,28 @@ def curve_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve",
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document."""
+    configure_session(spark)
+    found = language.identify_language(read_table(spark, root, "documents"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document."""
+    configure_session(spark)
+    return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies: three-word shingles, at least 90 percent alike."""
+    configure_session(spark)
+    return ngram_join.near_duplicate_groups(read_table(spark, root, "documents"), size=3, percent=90)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every piece of text in training sequences of 8,192 characters."""
+    configure_session(spark)
+    return packing.pack_documents(read_table(spark, root, "documents")).drop("text")
