@@ -28,7 +28,7 @@ from tablekit.llm.text import stage
 #: Shingle frequencies are counted in this many hash buckets, so the table of counts has a fixed size.
 FREQUENCY_BUCKETS = 1 << 18
 #: Hash ranges in which the sizes of two sets are compared.
-RANGES = 16
+RANGES = 64
 #: Texts are turned into sets this many at a time.
 ROWS = 256
 
@@ -62,7 +62,7 @@ def prefix_rows(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
                 prefix = n + (-n * percent // 100) + (n > 0)
                 often = frequency[(found % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)]
                 first = np.lexsort((found, often))[:prefix]
-                ranges = np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=RANGES)
+                ranges = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=RANGES)
                 rows.append((
                     n, found.sum(dtype=np.uint64).view(np.int64), mix(found).sum(dtype=np.uint64).view(np.int64),
                     found[first].view(np.int64), ranges.astype(np.int32),
@@ -77,33 +77,35 @@ def prefix_rows(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
 
 
 def _may_be_similar(percent: int) -> Column:
-    """Length, positional and suffix filters for the pair of documents ``l`` and ``r``."""
+    """Length and suffix filters for the pair of documents ``l`` and ``r``."""
     both = F.col("l_n") + F.col("r_n")
-    # |x & y| >= p |x u y| means |x & y| >= p / (1 + p) (|x| + |y|).
-    needed = F.ceil(both * percent / (100 + percent) - 1e-6)
     length = F.least("l_n", "r_n") * 100 >= F.greatest("l_n", "r_n") * percent
-    reachable = F.least("l_pos", "r_pos") + 1 + F.least(
+    apart = F.aggregate(
+        F.zip_with("l_ranges", "r_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    return length & (apart <= both - 2 * _needed(both, percent))
+
+
+def _needed(both: Column, percent: int) -> Column:
+    """Shingles that sets of together ``both`` must share: |x & y| >= p / (1 + p) (|x| + |y|)."""
+    return F.ceil(both * percent / (100 + percent) - 1e-6)
+
+
+def _reachable(percent: int) -> Column:
+    """Positional filter: a shared shingle leaves room for enough others before and after it."""
+    most = F.least("l_pos", "r_pos") + 1 + F.least(
         F.col("l_n") - F.col("l_pos") - 1, F.col("r_n") - F.col("r_pos") - 1)
-    return length & (reachable >= needed)
+    return most >= _needed(F.col("l_n") + F.col("r_n"), percent)
 
 
-def _ranges_allow(percent: int) -> Column:
-    apart = F.aggregate(
-        F.zip_with("l_ranges", "r_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
-    both = F.col("l_n") + F.col("r_n")
-    return apart <= both - 2 * F.ceil(both * percent / (100 + percent) - 1e-6)
+def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"{side}_{c}" if c != "token" else c) for c in columns])
 
 
-def verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"{name}_n"),
-                           F.col("ranges").alias(f"{name}_ranges"))
-
-    likely = (
-        pairs.select(F.col("a").alias("l"), F.col("b").alias("r")).distinct()
-        .join(side("l"), "l").join(side("r"), "r").where(_ranges_allow(percent)).select("l", "r")
-    )
+    pairs = stage(pairs.distinct(), "pairs")
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    few = stage(texts.join(involved, "doc_id", "left_semi"), "pair-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in chunks_of(ROWS)(batches):
@@ -111,12 +113,11 @@ def verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, per
             right = list(shingle_sets(block["r_text"], size))
             same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
             union = [len(x) + len(y) - n for x, y, n in zip(left, right, same, strict=True)]
-            keep = [100 * n >= percent * u for n, u in zip(same, union, strict=True)]
-            yield block.loc[keep, ["l", "r"]].rename(columns={"l": "a", "r": "b"})
+            yield block.loc[[100 * n >= percent * u for n, u in zip(same, union, strict=True)], ["a", "b"]]
 
-    left = texts.select(F.col("doc_id").alias("l"), F.col("text").alias("l_text"))
-    right = texts.select(F.col("doc_id").alias("r"), F.col("text").alias("r_text"))
-    return stage(likely.join(left, "l").join(right, "r").mapInPandas(compare, "a long, b long"), "links")
+    left = few.select(F.col("doc_id").alias("a"), F.col("text").alias("l_text"))
+    right = few.select(F.col("doc_id").alias("b"), F.col("text").alias("r_text"))
+    return stage(pairs.join(left, "a").join(right, "b").mapInPandas(compare, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -139,21 +140,24 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     tokens = sets.select("doc_id", "n", F.posexplode_outer("prefix").alias("pos", "token"))
     hubs = tokens.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     shared = stage(tokens.join(hubs.where("hub <> last").select("token", "hub"), "token"), "shared-tokens")
-    star = shared.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = verified(star, texts, sets, size, percent)
+    star = shared.where("doc_id <> hub").select(F.col("hub").alias("l_doc_id"), F.col("doc_id").alias("r_doc_id"))
+    for side in ("l", "r"):
+        star = star.distinct().join(_side(sets, side, "doc_id", "n", "ranges"), f"{side}_doc_id")
+    star = star.where(_may_be_similar(percent)).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
+    links = verified(star, texts, size, percent)
 
     groups = connected_components(links)
     grouped = shared.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     open_tokens = grouped.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    left = stage(grouped.join(open_tokens, "token", "left_semi"), "open-tokens")
-    l, r = (left.select("token", *[F.col(c).alias(f"{p}_{c}") for c in ("doc_id", "n", "pos", "component")])
-            for p in ("l", "r"))
-    rest = l.join(r, "token").where(
-        (F.col("l_component") < F.col("r_component")) & _may_be_similar(percent)
+    left = grouped.join(open_tokens, "token", "left_semi").join(sets.select("doc_id", "ranges"), "doc_id")
+    left = stage(left, "open-tokens")
+    columns = ("token", "doc_id", "n", "pos", "component", "ranges")
+    rest = _side(left, "l", *columns).join(_side(left, "r", *columns), "token").where(
+        (F.col("l_component") < F.col("r_component")) & _reachable(percent) & _may_be_similar(percent)
     ).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
-    links = links.unionAll(verified(rest, texts, sets, size, percent))
+    links = links.unionAll(verified(rest, texts, size, percent))
 
     groups = connected_components(links)
     named = classes.join(groups, "node", "left").select(*name, F.coalesce("component", "node").alias("component_id"))
