@@ -39,6 +39,11 @@ def _duration(text):
     return F.when(text.rlike("^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"), text.try_cast("double"))
 
 
+def _local_time(text):
+    """A time without zone; null when the calendar has no such date. The session zone is UTC."""
+    return F.try_to_timestamp(text, F.lit(TS_FORMAT)).cast("timestamp_ntz")
+
+
 def parse_request_logs(lines: DataFrame) -> DataFrame:
     """One typed row per request line or timing-only line; other lines are skipped."""
     v = F.col("value")
@@ -53,7 +58,7 @@ def parse_request_logs(lines: DataFrame) -> DataFrame:
     url = g(3)
     req = lines.where(is_req).select(
         "log_file", "line_no",
-        F.to_timestamp_ntz(g(1), F.lit(TS_FORMAT)).alias("ts"),
+        _local_time(g(1)).alias("ts"),
         g(2).alias("level"),
         url.alias("url"),
         F.substring_index(url, "?", 1).alias("path"),
@@ -146,6 +151,6 @@ STAMPED = "^\\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})\
 
 def normalize_log_timezones(lines: DataFrame, zone: str) -> DataFrame:
     """Local log times read as wall-clock times in ``zone`` and converted to UTC."""
-    local = F.to_timestamp_ntz(F.regexp_extract("value", STAMPED, 1), F.lit(TS_FORMAT))
+    local = _local_time(F.regexp_extract("value", STAMPED, 1))
     stamped = lines.where(F.col("value").rlike(STAMPED)).select("log_file", "line_no", local.alias("local_time"))
     return stamped.select("log_file", "line_no", "local_time", local_to_utc(F.col("local_time"), zone).alias("utc_time"))

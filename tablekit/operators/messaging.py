@@ -120,15 +120,12 @@ def sequence_gaps(deduped: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Dat
         seqs, "device", time_slice, ["ts", "received_at", "sequence"], ["sequence"]
     ).where(F.col("prev_sequence").isNotNull())
     prev, nxt = F.col("prev_sequence"), F.col("sequence")
-    kind = (
-        F.when(nxt == prev + 1, F.lit(None))
-        .when(nxt == prev, "repeat")
-        .when(nxt > prev + 1, "gap")
-        .otherwise("restart")
-    )
+    # Wider than bigint, so that steps between its limits don't overflow.
+    step = nxt.cast("decimal(20,0)") - prev.cast("decimal(20,0)")
+    kind = F.when(step > 1, "gap").when(step == 0, "repeat").when(step < 0, "restart")
     return stepped.select(
         "device", kind.alias("kind"), prev.alias("prev_seq"), nxt.alias("next_seq"),
-        F.when(kind == "gap", nxt - prev - 1).otherwise(F.lit(0)).cast("long").alias("missing"),
+        F.when(kind == "gap", step - 1).otherwise(F.lit(0)).try_cast("long").alias("missing"),
         F.col("ts").alias("at"),
     ).where(F.col("kind").isNotNull())
 

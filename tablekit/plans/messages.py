@@ -58,7 +58,7 @@ def device_activity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_ipv4(spark: SparkSession, root: str) -> DataFrame:
     """Registry addresses as integers; invalid ones are also written to a reject table."""
-    ws = job_dir(spark, "normalize_ipv4", table_path(root, "registry_changes"))
+    ws = job_dir(spark, "normalize_ipv4", tables=[table_path(root, "registry_changes")])
     rows = _t(spark, root, "registry_changes").where(F.col("ip").isNotNull())
     out = rows.select(
         "change_id", "ip", ipv4_to_long(F.col("ip")).alias("ip_num"), is_ipv4(F.col("ip")).alias("valid")

@@ -54,7 +54,7 @@ def employees_by_department_sql(spark: SparkSession, root: str, dept: int = 3,
 
 def export_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Export the ledger as CSV and JSON lines once; return the CSV read back."""
-    ws = job_dir(spark, "export_ledger", table_path(root, "ledger"))
+    ws = job_dir(spark, "export_ledger", tables=[table_path(root, "ledger")])
     ledger = _t(spark, root, "ledger").select("id", "name", "type", "money", "create_date")
     exports.export_csv(ledger, f"{ws}/csv")
     exports.export_json(ledger, f"{ws}/json")
@@ -171,8 +171,8 @@ def find_orphans(spark: SparkSession, root: str) -> DataFrame:
 def delete_departments_set_null(spark: SparkSession, root: str, keys=(2, 3)) -> DataFrame:
     """Delete departments and clear them from their employees; both tables are written
     together as one snapshot. Returns the employee table after the change."""
-    ws = job_dir(spark, "delete_departments_set_null", table_path(root, "department"),
-                 table_path(root, "employee"), ",".join(map(str, keys)))
+    ws = job_dir(spark, "delete_departments_set_null", ",".join(map(str, keys)),
+                 tables=[table_path(root, "department"), table_path(root, "employee")])
     dept, emp = records.delete_set_null(
         _t(spark, root, "department"), _t(spark, root, "employee"), "department_id", list(keys)
     )
@@ -229,7 +229,7 @@ def employee_change_list(spark: SparkSession, root: str, query: str = "li", depa
 def copy_employees(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
     """Copy disabled employees of department 3 as new records; write the table with the
     copies appended and return the copies."""
-    ws = job_dir(spark, "copy_employees", table_path(root, "employee"))
+    ws = job_dir(spark, "copy_employees", str(now), tables=[table_path(root, "employee")])
     emp = _t(spark, root, "employee")
     selection = (~F.col("enable")) & (F.col("department_id") == 3)
     copies = records.copy_rows(emp, selection, records.EMPLOYEE_COPY_COLUMNS, records.EMPLOYEE, now)
@@ -243,7 +243,8 @@ def copy_employees(spark: SparkSession, root: str, now: dt.datetime = NOW) -> Da
 
 def bulk_update_employees(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
     """Clear dangling departments and disable those employees; write a new snapshot."""
-    ws = job_dir(spark, "bulk_update_employees", table_path(root, "employee"), table_path(root, "department"))
+    ws = job_dir(spark, "bulk_update_employees", str(now),
+                 tables=[table_path(root, "employee"), table_path(root, "department")])
     emp = _t(spark, root, "employee")
     dept_ids = _t(spark, root, "department").select(F.col("id").alias("_dept"))
     flagged = emp.join(dept_ids, emp["department_id"] == dept_ids["_dept"], "left")
@@ -293,7 +294,8 @@ def append_employees(spark: SparkSession, root: str, rows: DataFrame, now: dt.da
     """Insert ``rows`` (partial employee records with a ``source_as`` column) under fresh
     ids above every employee id, revision id and revision number; write the employee
     table with them appended and return the inserted records."""
-    ws = job_dir(spark, "append_employees", table_path(root, "employee"), table_path(root, "employee_revisions"))
+    ws = job_dir(spark, "append_employees", str(now),
+                 tables=[table_path(root, "employee"), table_path(root, "employee_revisions")])
     emp = _t(spark, root, "employee")
     revs = _t(spark, root, "employee_revisions")
     reserved = [revs.select("id"), revs.select(F.col("revision_id").alias("id"))]
@@ -316,7 +318,7 @@ def database_table_io(spark: SparkSession, root: str) -> DataFrame:
     ws = job_dir(spark, "database_table_io", root)
     suffix = ws.rsplit("/", 1)[-1]
     routes = {t: f"{db}_{suffix}" for t, db in TABLE_ROUTES.items()}
-    locations = {db: f"{ws}/{db}.db" for db in routes.values()}
-    for table in ("ledger", "employee"):
+    locations = {db: f"{ws}/{db}.db" for db in (*routes.values(), catalog.DEFAULT_DATABASE)}
+    for table in ("ledger", "employee", "job_title"):
         catalog.write_routed(_t(spark, root, table), table, routes, locations=locations)
     return catalog.read_routed(spark, "ledger", routes)

@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.operators import messaging
 from tablekit.session import job_dir
+from tablekit.sources.storage import is_folder
 from tablekit.sources.tables import read_table, table_path
 from tablekit.streaming import messages as msg_stream
 from tablekit.streaming import temperature as temp_stream
 from tablekit.streaming.common import configure_streaming, file_stream, run_until_caught_up
 
 
-def _messages(spark: SparkSession, root: str) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """A stream of one table's files, whether it is a folder of them or a single file.
+
+    A single file can't be streamed by its own path, so its folder is filtered by its name.
+    """
     configure_streaming(spark)
-    return file_stream(spark, root, msg_stream.MESSAGE_SCHEMA, name_glob="device_messages.parquet")
+    if is_folder(spark, table_path(root, name)):
+        return file_stream(spark, table_path(root, name), schema)
+    return file_stream(spark, root, schema, name_glob=f"{name}.parquet")
+
+
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return table_stream(spark, root, "device_messages", msg_stream.MESSAGE_SCHEMA)
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +69,7 @@ def device_message_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed measurement lines into the incrementally maintained report."""
-    configure_streaming(spark)
     ws = job_dir(spark, "temperature_incremental", table_path(root, "temperature_lines"))
-    lines = file_stream(spark, root, temp_stream.LINE_SCHEMA, name_glob="temperature_lines.parquet")
+    lines = table_stream(spark, root, "temperature_lines", temp_stream.LINE_SCHEMA)
     temp_stream.run(lines, f"{ws}/out", f"{ws}/checkpoint")
     return temp_stream.current_report(spark, f"{ws}/out")

@@ -60,10 +60,11 @@ def temperature_report_job(spark: SparkSession, root: str) -> DataFrame:
 
     A rerun finds every output in place and changes nothing.
     """
-    ws = job_dir(spark, "temperature_report", table_path(root, LINES))
+    ws = job_dir(spark, "temperature_report", tables=[table_path(root, LINES)])
     lines = landed_lines(spark, root)
-    write_once(parse_reading_lines(lines), f"{ws}/classified", partition_by=["status", "year"])
-    readings = spark.read.parquet(f"{ws}/classified/status={OK}")
+    classified = parse_reading_lines(lines)
+    write_once(classified.hint("rebalance", "status", "year"), f"{ws}/classified", partition_by=["status", "year"])
+    readings = spark.read.schema(classified.schema).parquet(f"{ws}/classified").where(F.col("status") == OK)
     write_once(grains_from_readings(readings), f"{ws}/grains")
     grains = spark.read.parquet(f"{ws}/grains")
     cells = kv.with_version(kv.stats_to_cells(grains), PUBLISH_TS)
@@ -80,7 +81,7 @@ def quarantine(spark: SparkSession, report_dir: str) -> DataFrame:
 def temperature_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     """Unusable landed lines with the reason, as the report run records them."""
     temperature_report_job(spark, root)
-    return quarantine(spark, job_dir(spark, "temperature_report", table_path(root, LINES)))
+    return quarantine(spark, job_dir(spark, "temperature_report", tables=[table_path(root, LINES)]))
 
 
 def temperature_cells_job(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
@@ -18,6 +20,8 @@ def configure_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Standard JSON allows a repeated name in an object; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -38,12 +42,24 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for one job's outputs over given inputs.
+def input_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, lengths and modification times of the files under ``path``."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    )
+    count, mixed = files.agg(F.count("*"), F.bit_xor("file")).first()
+    return f"{count}:{mixed}"
 
-    The folder name carries a digest of the input locations, so the same job over
-    another input never sees the outputs of an earlier run, while a rerun over the same
-    input finds them and leaves them as they are.
+
+def job_dir(spark: SparkSession, job: str, *inputs: str, tables: Sequence[str] = ()) -> str:
+    """Folder for one job's outputs.
+
+    Its name carries a digest of ``inputs``, the job's input locations and parameters, and of the
+    files of each of ``tables``. A changed table or parameter therefore gets a new folder,
+    and a rerun over the same input finds its outputs and leaves them as they are. Jobs that
+    follow a growing table from run to run name it among ``inputs`` only.
     """
-    digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
+    parts = [*inputs, *tables, *[input_state(spark, table) for table in tables]]
+    digest = hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/tablekit/{job}/{digest}"

@@ -8,6 +8,8 @@ location, which on a cluster is shared storage. For an external relational datab
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "default"
@@ -31,7 +33,11 @@ def write_routed(df: DataFrame, table: str, routes: dict[str, str], mode: str =
     db = route(table, routes)
     ensure_database(df.sparkSession, db, (locations or {}).get(db))
     name = f"`{db}`.`{table}`"
-    df.write.mode(mode).format("parquet").saveAsTable(name)
+    writer = df.write.mode(mode).format("parquet")
+    if locations and db in locations:
+        # A new folder for each write: the catalog of another session may not know the old table.
+        writer = writer.option("path", f"{locations[db]}/{table}-{uuid.uuid4().hex}")
+    writer.saveAsTable(name)
     return name
 
 

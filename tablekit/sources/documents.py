@@ -20,8 +20,15 @@ _KINDS = {
 
 
 def parse_document(text: Column) -> Column:
-    """The JSON value of a text column as VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The JSON value of a text column as VARIANT; null when it is not valid JSON.
+
+    The parser stops after the first value and ignores what follows. A text is one whole value
+    only if it also parses as the one element of an array and as the one field of an object.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    whole = F.schema_of_variant(field).isNotNull() & F.try_variant_get(element, "$[1]", "variant").isNull()
+    return F.when(F.schema_of_variant(element).isNotNull() & whole, F.try_parse_json(text))
 
 
 def is_object(doc: Column) -> Column:

@@ -69,5 +69,6 @@ def load_readings_table(lines: DataFrame, target: str) -> DataFrame:
     ``area, type, value`` (nulls for missing or unparseable fields). An existing table
     is left untouched, and a failed run leaves no table behind. Returns the table.
     """
-    write_once(parse_table_lines(lines), target, partition_by=["year"])
-    return lines.sparkSession.read.parquet(target).select("area", "type", "value", "year")
+    rows = parse_table_lines(lines)
+    write_once(rows.hint("rebalance", "year"), target, partition_by=["year"])
+    return lines.sparkSession.read.schema(rows.schema).parquet(target).select("area", "type", "value", "year")

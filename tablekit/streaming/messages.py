@@ -62,9 +62,14 @@ def run_dedupe(messages: DataFrame, updates_dir: str, checkpoint: str, decode: b
     )
 
 
+#: Every column that a batch may store; those that it doesn't are null.
+STORED = ("device string, topic string, payload string, ts timestamp, received_at timestamp, day date, "
+          "message string, sequence bigint, msg string, valid boolean")
+
+
 def current_rows(spark: SparkSession, updates_dir: str, columns) -> DataFrame:
     """The stored rows: for each publish, its earliest arrival over all batch updates."""
-    updates = spark.read.parquet(updates_dir)
+    updates = spark.read.schema(f"{STORED}, batch string").parquet(updates_dir)
     best = updates.groupBy(*messaging.PUBLISH_KEY).agg(
         F.min_by(F.struct(*[c for c in columns if c not in messaging.PUBLISH_KEY]), "received_at").alias("_r")
     )
@@ -83,14 +88,6 @@ def ingest(messages: DataFrame, registry: DataFrame, store: str, checkpoint: str
     run_until_caught_up(run_dedupe(registered_stream(messages, registry), store, checkpoint, decode=True))
 
 
-def dedupe_within_delay(messages: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Redelivery removal with bounded state: a publish is remembered until the event-time
-    watermark passes ``ts + delay``, so state holds only the recent publishes. A copy
-    arriving later than that is kept as a new row, and within the delay the first copy
-    processed is kept. Use it when redeliveries are known to arrive within ``delay``."""
-    return messages.withWatermark("ts", delay).dropDuplicatesWithinWatermark(messaging.PUBLISH_KEY)
-
-
 def keep_latest(n: int, store: str):
     """A ``foreachBatch`` writer keeping each device's ``n`` newest messages: every batch
     merges the previous snapshot with its rows and writes the next snapshot under its

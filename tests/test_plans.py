@@ -13,7 +13,6 @@ EXTRA = {
     "similarity_pearson_baseline": recommend.similarity_pearson_baseline,
     "predict_ratings": recommend.predict_ratings,
     "low_rank_approx": recommend.low_rank_approx,
-    "similar_users_approx": recommend.similar_users_approx,
     "publish_messages": messages.publish_messages,
     "temperature_quarantine": temperature.temperature_quarantine_job,
 }

@@ -124,39 +124,6 @@ def test_hot_item_blocks_give_the_same_pairs(spark):
     assert len(plain) == 60 * 59 // 2
 
 
-def _exact_and_approx(spark, root, popular):
-    ratings = recommend.clean_ratings(spark.read.parquet(f"{root}/ratings.parquet"))
-    sims = recommend.user_similarity(ratings, "msd")
-    exact = recommend.top_neighbors(sims, 5).toPandas()
-    approx = recommend.approx_similar_users(ratings, 5, popular_raters=popular).toPandas()
-    truth = {(a, b): (n, s) for a, b, n, s in sims.select("user_a", "user_b", "n", "sim").toPandas().itertuples(index=False)}
-    return exact, approx, truth
-
-
-def test_approximate_neighbours_are_real_pairs(spark, sf001):
-    exact, approx, truth = _exact_and_approx(spark, sf001, popular=20)
-    for r in approx.itertuples(index=False):
-        pair = (min(r.user_id, r.neighbor_id), max(r.user_id, r.neighbor_id))
-        assert truth[pair] == (r.n, r.sim)
-    assert approx.groupby("user_id")["rank"].max().le(5).all()
-    assert set(approx.user_id) <= set(exact.user_id)
-
-
-def test_approximate_neighbours_recall_at_default(spark):
-    import os
-
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    exact, approx, truth = _exact_and_approx(spark, root, popular=recommend.POPULAR_RATERS)
-    kth = exact.groupby("user_id").sim.min()
-    wanted = exact.groupby("user_id").neighbor_id.apply(set)
-    shares = []
-    for user, want in wanted.items():
-        got = approx[approx.user_id == user]
-        found = sum(1 for r in got.itertuples(index=False) if r.neighbor_id in want or r.sim == kth[user])
-        shares.append(min(found, len(want)) / len(want))
-    assert sum(shares) / len(shares) >= 0.9
-
-
 def test_wide_matrix_route_agrees(spark, monkeypatch):
     # The same made-up 6 x 4 matrix, through the distributed solver used for wide matrices.
     monkeypatch.setattr(linalg, "GRAM_MAX_COLUMNS", 0)

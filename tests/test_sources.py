@@ -117,19 +117,6 @@ def test_keep_latest_stream_equals_batch(spark, sf001, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_dedupe_within_delay_stream(spark, tmp_path):
-    configure_streaming(spark)
-    t0 = dt.datetime(2024, 3, 1, 12, 0)
-    rows = [("d", "t", "p", t0, t0), ("d", "t", "p", t0, t0 + dt.timedelta(seconds=5)),
-            ("d", "t", "q", t0 + dt.timedelta(minutes=1), t0 + dt.timedelta(minutes=1))]
-    spark.createDataFrame(rows, ENV).coalesce(1).write.parquet(str(tmp_path / "in"))
-    stream = file_stream(spark, str(tmp_path / "in"), ENV)
-    q = msg_stream.append_to_files(msg_stream.dedupe_within_delay(stream, "1 hour"), str(tmp_path / "out"),
-                                   str(tmp_path / "ckpt"))
-    run_until_caught_up(q)
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
-
-
 def test_write_once_keeps_the_first_table_and_never_nests(spark, tmp_path):
     from tablekit.sources.storage import snapshots, write_once, write_snapshot, write_tables_once
 

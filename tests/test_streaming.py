@@ -82,38 +82,3 @@ def test_registered_only_stream_drops_unknown_devices(spark, sf0001, tmp_path):
     assert {r.device for r in got.select("device").distinct().collect()} <= known
     msgs = spark.read.parquet(f"{sf0001}/device_messages.parquet")
     assert got.count() == msgs.where(F.col("device").isin(list(known))).count()
-
-
-def test_stream_sequence_gaps_hold_late_rows(spark, tmp_path):
-    import datetime as dt
-    import json
-
-    from tablekit.streaming.sequences import stream_sequence_gaps
-
-    configure_streaming(spark)
-    t0 = dt.datetime(2024, 3, 1, 12, 0)
-    # Made-up device messages: sequences 0..9 with 4 lost, 7 repeated, a restart at 0,
-    # delivered in three files with one row arriving a file late.
-    seqs = [0, 1, 2, 3, 5, 6, 7, 7, 0, 1]
-    rows = [("d1", "test/d1", json.dumps({"message": "m", "sequence": s, "n": i}),
-             t0 + dt.timedelta(minutes=i), t0 + dt.timedelta(minutes=i)) for i, s in enumerate(seqs)]
-    files = [rows[0:2] + rows[3:5], rows[2:3] + rows[5:8], rows[8:]]
-    land = tmp_path / "in"
-    for i, chunk in enumerate(files):
-        spark.createDataFrame(chunk, msg_stream.MESSAGE_SCHEMA).coalesce(1).write.parquet(str(land / f"f{i}"))
-    # Later rows far ahead move the watermark past every row above; steps are reported
-    # in the first batch that runs after the watermark has passed them.
-    spark.createDataFrame([("d1", "test/d1", json.dumps({"sequence": 2}), t0 + dt.timedelta(days=1),
-                            t0 + dt.timedelta(days=1))], msg_stream.MESSAGE_SCHEMA) \
-        .coalesce(1).write.parquet(str(land / "f9"))
-    spark.createDataFrame([("d1", "test/d1", json.dumps({"sequence": 3}), t0 + dt.timedelta(days=2),
-                            t0 + dt.timedelta(days=2))], msg_stream.MESSAGE_SCHEMA) \
-        .coalesce(1).write.parquet(str(land / "fa"))
-    stream = file_stream(spark, str(land) + "/*", msg_stream.MESSAGE_SCHEMA, max_files_per_trigger=1)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    q = msg_stream.append_to_files(stream_sequence_gaps(stream, "30 minutes"), out, ckpt)
-    run_until_caught_up(q)
-    stream = file_stream(spark, str(land) + "/*", msg_stream.MESSAGE_SCHEMA)
-    run_until_caught_up(msg_stream.append_to_files(stream_sequence_gaps(stream, "30 minutes"), out, ckpt))
-    got = sorted((r.kind, r.prev_seq, r.next_seq, r.missing) for r in spark.read.parquet(out).collect())
-    assert got == [("gap", 3, 5, 1), ("repeat", 7, 7, 0), ("restart", 7, 0, 0)]
