@@ -29,6 +29,8 @@ from tablekit.llm.text import stage
 FREQUENCY_BUCKETS = 1 << 18
 #: Hash ranges in which the sizes of two sets are compared.
 RANGES = 64
+#: 256 bits that hold, for each remainder of the hash, whether an odd number of shingles has it.
+PARITY = [f"parity_{i}" for i in range(4)]
 #: Texts are turned into sets this many at a time.
 ROWS = 256
 
@@ -63,26 +65,34 @@ def prefix_rows(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
                 often = frequency[(found % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)]
                 first = np.lexsort((found, often))[:prefix]
                 ranges = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=RANGES)
+                odd = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 rows.append((
-                    n, found.sum(dtype=np.uint64).view(np.int64), mix(found).sum(dtype=np.uint64).view(np.int64),
+                    *np.packbits(odd.astype(np.uint8)).view(np.int64).tolist(), n, found.sum(dtype=np.uint64).view(np.int64), mix(found).sum(dtype=np.uint64).view(np.int64),
                     found[first].view(np.int64), ranges.astype(np.int32),
                 ))
-            out = pd.DataFrame(rows, columns=["n", "set_a", "set_b", "prefix", "ranges"])
+            out = pd.DataFrame(rows, columns=[*PARITY, "n", "set_a", "set_b", "prefix", "ranges"])
             yield out.assign(doc_id=block["doc_id"].array)[["doc_id", *out.columns]]
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
         describe,
-        "doc_id long, n long, set_a long, set_b long, prefix array<long>, ranges array<int>",
+        f"doc_id long, {', '.join(f'{c} long' for c in PARITY)}, n long, set_a long, set_b long, prefix array<long>, ranges array<int>",
     )
 
 
 def _may_be_similar(percent: int) -> Column:
-    """Length and suffix filters for the pair of documents ``l`` and ``r``."""
+    """Length and suffix filters for the pair of documents ``l`` and ``r``.
+
+    A shingle that only one set holds flips one parity bit, so the sets differ by at least as many
+    shingles as bits. That is quick to tell and sharp for short texts. The sizes by hash range
+    are slower to compare but also rule out long texts.
+    """
     both = F.col("l_n") + F.col("r_n")
     length = F.least("l_n", "r_n") * 100 >= F.greatest("l_n", "r_n") * percent
     apart = F.aggregate(
         F.zip_with("l_ranges", "r_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
-    return length & (apart <= both - 2 * _needed(both, percent))
+    flipped = sum(F.bit_count(F.col(f"l_{c}").bitwiseXOR(F.col(f"r_{c}"))) for c in PARITY)
+    allowed = both - 2 * _needed(both, percent)
+    return length & (flipped <= allowed) & (apart <= allowed)
 
 
 def _needed(both: Column, percent: int) -> Column:
@@ -142,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     shared = stage(tokens.join(hubs.where("hub <> last").select("token", "hub"), "token"), "shared-tokens")
     star = shared.where("doc_id <> hub").select(F.col("hub").alias("l_doc_id"), F.col("doc_id").alias("r_doc_id"))
     for side in ("l", "r"):
-        star = star.distinct().join(_side(sets, side, "doc_id", "n", "ranges"), f"{side}_doc_id")
+        star = star.distinct().join(_side(sets, side, "doc_id", "n", "ranges", *PARITY), f"{side}_doc_id")
     star = star.where(_may_be_similar(percent)).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
     links = verified(star, texts, size, percent)
 
@@ -151,9 +161,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
         "component", F.coalesce("component", "doc_id"))
     open_tokens = grouped.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    left = grouped.join(open_tokens, "token", "left_semi").join(sets.select("doc_id", "ranges"), "doc_id")
+    left = grouped.join(open_tokens, "token", "left_semi").join(sets.select("doc_id", "ranges", *PARITY), "doc_id")
     left = stage(left, "open-tokens")
-    columns = ("token", "doc_id", "n", "pos", "component", "ranges")
+    columns = ("token", "doc_id", "n", "pos", "component", "ranges", *PARITY)
     rest = _side(left, "l", *columns).join(_side(left, "r", *columns), "token").where(
         (F.col("l_component") < F.col("r_component")) & _reachable(percent) & _may_be_similar(percent)
     ).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
