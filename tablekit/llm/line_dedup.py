@@ -76,9 +76,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_
     """``docs`` with repeated lines cut from ``text``, plus ``n_lines`` and ``n_dropped``.
 
     A line goes from every document when at least ``min_docs`` documents hold it; with
-    ``keep_first`` it stays in the one with the smallest id. Blank lines always stay. A null text counts as one empty line and comes back empty. Rows that
-    share id and text count as one document, and each gets the same result. Columns
-    ``n_lines`` and ``n_dropped`` of the input are replaced.
+    ``keep_first`` it stays in the one with the smallest id. Blank lines always stay. A null text
+    counts as one empty line and comes back empty. Rows that share id and text count as one
+    document, and each gets the same result. Columns ``n_lines`` and ``n_dropped`` of the input
+    are replaced.
     """
     lines = stage(line_hashes(docs, doc_id, text, batches), "line-hashes")
     runs = LineRuns(fanout)
