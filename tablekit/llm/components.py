@@ -34,16 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "edges",
     )
-    state = None
-    while True:
+    while not _all_stars(edges):
         ways = edges.select(F.col("a").alias("node"), F.col("b").alias("near"))
         edges = linked(ways.union(edges.select("b", "a")), large=True)
         edges = stage(linked(edges.select(F.col("a").alias("node"), F.col("b").alias("near")), large=False), "edges")
-        before, state = state, edges.agg(
-            F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("a", "b"))
-        ).first()
-        if state == before:
-            break
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component")))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the smallest of its component or linked to that one alone."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("lower"), F.lit(0).alias("higher")).unionAll(
+        edges.select("b", F.lit(0), F.lit(1)))
+    found = ends.groupBy("node").agg(F.sum("lower").alias("lower"), F.max("higher").alias("higher"))
+    return found.where((F.col("lower") > 1) | ((F.col("lower") == 1) & (F.col("higher") == 1))).count() == 0
