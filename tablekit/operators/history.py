@@ -83,6 +83,56 @@ def _latest(changes: DataFrame, key: str = "id") -> DataFrame:
     ).select(key, "_v.*")
 
 
+def compare_versions(changes: DataFrame, selection: DataFrame, fields=EMPLOYEE_FIELDS,
+                     key: str = "id") -> DataFrame:
+    """Two versions of a record side by side, one row per field, equal fields included.
+
+    ``selection`` names them as ``(key, version_a, version_b)`` with the numbers of
+    ``revision_history``, in any order. Values are text; null equals only null.
+    """
+    distinct = changes.distinct()
+    types = dict(distinct.dtypes)
+    versions = distinct.select(
+        key, F.row_number().over(_versions(distinct, key)).alias("version"),
+        F.struct(*[_as_text(F.col(f), types[f]).alias(f) for f in fields]).alias("_v"),
+    )
+    picked = versions.join(selection.distinct(), key).where(F.col("version").isin(F.col("version_a"), F.col("version_b")))
+    sides = picked.groupBy(key, "version_a", "version_b").agg(*[
+        F.max(F.when(F.col("version") == F.col(f"version_{side}"), F.col("_v"))).alias(side) for side in "ab"
+    ])
+    rows = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col("a")[f].alias("value_a"), F.col("b")[f].alias("value_b"))
+        for f in fields
+    ])
+    return sides.where("a is not null and b is not null").select(key, "version_a", "version_b", F.inline(rows)).withColumn(
+        "changed", ~F.col("value_a").eqNullSafe(F.col("value_b")))
+
+
+def audit_history(changes: DataFrame, current: DataFrame, fields=EMPLOYEE_FIELDS, key: str = "id") -> DataFrame:
+    """Records that disagree with their latest version: ``(key, status, fields, revision_id)``.
+
+    ``unversioned`` records have no history, ``missing`` ones are gone without a deletion,
+    ``undeleted`` ones exist after it, and ``changed`` ones differ in the listed ``fields``.
+    """
+    latest = _latest(changes, key).select(
+        key, F.struct("revision_id", "deleted", *fields).alias("_last"))
+    both = current.select(key, F.struct(*fields).alias("_now")).join(latest, key, "full")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col("_now")[f].eqNullSafe(F.col("_last")[f]), F.lit(f)) for f in fields
+    ]))
+    exists, deleted = F.col("_now").isNotNull(), F.col("_last.deleted")
+    status = (
+        F.when(F.col("_last").isNull(), "unversioned")
+        .when(~exists & ~deleted, "missing")
+        .when(exists & deleted, "undeleted")
+        .when(exists & (F.size(differing) > 0), "changed")
+    )
+    listed = F.when(status == "changed", differing).otherwise(F.array().cast("array<string>"))
+    return both.select(
+        key, status.alias("status"), listed.alias("fields"), F.col("_last.revision_id").alias("revision_id")
+    ).where("status is not null")
+
+
 def revert_as_of(changes: DataFrame, as_of: dt.datetime, fields=EMPLOYEE_FIELDS,
                  key: str = "id") -> DataFrame:
     """Records as they stood at ``as_of``: each record's latest version at or before it,

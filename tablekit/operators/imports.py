@@ -46,8 +46,8 @@ def checked_rows(imports: DataFrame) -> DataFrame:
         | ~F.col("name").rlike("[^ ]")
         | (F.char_length("name") > 128)
     )
-    # Import files are small (a batch is one uploaded file), so this window is bounded.
-    same_id = Window.partitionBy("batch_id", "_id")
+    # Rows without an id repeat nothing; each is a group of its own, so they never gather in one task.
+    same_id = Window.partitionBy("batch_id", "_id", F.when(F.col("_id").isNull(), F.col("row_no")))
     dup = F.col("_id").isNotNull() & (F.count(F.lit(1)).over(same_id) > 1)
     failures = {
         "id": id_bad,

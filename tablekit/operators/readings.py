@@ -26,17 +26,16 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
     the line has exactly three comma-separated fields, ``bad_value`` unless the third
     field (surrounding ASCII white space removed) is a signed 32-bit integer, else
     ``ok``. ``area``, ``type`` and ``value`` are set only for ``ok`` lines; area and type
-    are kept exactly as written. One row per input row.
+    are kept exactly as written. One row per input row. Columns other than ``line`` stay.
     """
+    kept = [c for c in lines.columns if c != "line"]
     fields = split_fields(F.col("line"))
     parsed = lines.select(
-        "path",
-        "line_no",
+        *kept,
         year_from_path(F.col("path")).alias("year"),
         fields.alias("_f"),
     ).select(
-        "path",
-        "line_no",
+        *kept,
         "year",
         F.col("_f")[0].alias("_area"),
         F.col("_f")[1].alias("_type"),
@@ -51,8 +50,7 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
     )
     usable = status == OK
     return parsed.select(
-        "path",
-        "line_no",
+        *kept,
         "year",
         F.when(usable, F.col("_area")).alias("area"),
         F.when(usable, F.col("_type")).alias("type"),

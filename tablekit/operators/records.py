@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,6 +59,25 @@ def employee_rules() -> list[tuple[str, str, Column]]:
     ]
 
 
+def monthly_balance(ledger: DataFrame) -> DataFrame:
+    """Income, expense, net result and running balance of each month with records.
+
+    Sums are exact decimals. Records of an unknown type are counted but enter no sum. The
+    running sum goes over one row per month, so it stays small however long the ledger is.
+    """
+    def total(kind: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("type") == kind, F.col("money"))), F.lit(0)).cast("decimal(19,2)")
+
+    known = F.coalesce(F.col("type").isin(0, 1), F.lit(False))
+    months = ledger.groupBy(F.trunc("create_date", "month").alias("month")).agg(
+        total(0).alias("income"), total(1).alias("expense"),
+        F.count(F.lit(1)).alias("records"), F.count_if(~known).alias("unknown_type"),
+    ).withColumn("net", (F.col("income") - F.col("expense")).cast("decimal(19,2)"))
+    balance = F.sum("net").over(Window.orderBy("month")).cast("decimal(19,2)")
+    return months.select(
+        "month", "income", "expense", "net", balance.alias("balance"), "records", "unknown_type")
+
+
 def validate_rows(df: DataFrame, rules: list[tuple[str, str, Column]], key: str = "id",
                   unique: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row ``(key, column, rule)`` per distinct violation.

@@ -9,6 +9,8 @@ than any other and no list of values is ever gathered to compute a statistic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ def partial_stats(readings: DataFrame, keys=("year", "area"), value: str = "valu
     )
 
 
-def rollup_grains(partials: DataFrame, keys=("year", "area")) -> DataFrame:
+def rollup_grains(partials: DataFrame, keys=("year", "area"), by: Sequence[str] = ()) -> DataFrame:
     """Merge finest-grain partial statistics into the four grains.
 
     ``grain`` is ``all``, ``year``, ``area`` or ``year_area``; keys a grain lacks are null.
+    The columns ``by`` split every grain.
     """
     year, area = keys
-    cubed = partials.cube(year, area).agg(
+    grains = [[*by, year, area], [*by, year], [*by, area], [*by]]
+    cubed = partials.groupingSets(grains, *by, year, area).agg(
         F.grouping_id().alias("_gid"),
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
@@ -50,6 +54,7 @@ def rollup_grains(partials: DataFrame, keys=("year", "area")) -> DataFrame:
         .otherwise("all")
     )
     return cubed.select(
+        *by,
         grain.alias("grain"),
         F.col(year).cast("int").alias("year"),
         F.col(area).alias("area"),
@@ -85,6 +90,21 @@ def stats_report(readings: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def yearly_trend(readings: DataFrame, keys=("area", "type")) -> DataFrame:
+    """Per group the slope of the least-squares line through its yearly means, per decade.
+
+    Every year weighs the same. The slope is null for a single year, and 0 below 1e-9.
+    """
+    means = readings.groupBy(*keys, "year").agg(F.avg("value").alias("mean"))
+    slope = F.regr_slope(F.col("mean"), F.col("year")) * 10
+    fitted = means.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("years"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), slope.alias("slope"),
+    )
+    trend = F.when(F.col("years") > 1, F.when(F.abs("slope") < 1e-9, 0.0).otherwise(F.col("slope")))
+    return fitted.select(*keys, "years", "first_year", "last_year", trend.alias("trend"))
+
+
 def int_div(a: Column, b: Column) -> Column:
     """Integral division truncating toward zero, on exact long arithmetic."""
     return F.call_function("div", a.cast("long"), b.cast("long"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,30 @@ def export_ledger(spark: SparkSession, root: str) -> DataFrame:
     return exports.read_csv_export(spark, f"{ws}/csv", schema)
 
 
+def export_scopes(spark: SparkSession, root: str) -> DataFrame:
+    """Export the ledger's current page, selected records, all records and header alone, each
+    as a CSV file set with a header; return the exports read back."""
+    ws = job_dir(spark, "export_scopes", tables=[table_path(root, "ledger")])
+    ledger = _t(spark, root, "ledger")
+    scopes = {
+        "current": paginate_ledger(spark, root),
+        "selected": select_by_keys(spark, root),
+        "all": ledger,
+        "header_only": ledger.limit(0),
+    }
+    schema = "id bigint, name string, type int, money decimal(9,2), create_date timestamp"
+    back = []
+    for scope, rows in scopes.items():
+        exports.export_csv(rows.select("id", "name", "type", "money", "create_date"), f"{ws}/{scope}")
+        back.append(exports.read_csv_export(spark, f"{ws}/{scope}", schema).select(F.lit(scope).alias("scope"), "*"))
+    return reduce(DataFrame.unionAll, back)
+
+
+def ledger_monthly_balance(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger's monthly statement with its running balance."""
+    return records.monthly_balance(_t(spark, root, "ledger"))
+
+
 def import_preview(spark: SparkSession, root: str) -> DataFrame:
     """Dry run of every uploaded ledger import file against the ledger."""
     return imports.import_preview(_t(spark, root, "ledger"), _t(spark, root, "ledger_import"))
@@ -261,6 +286,11 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
     return history.revision_history(_t(spark, root, "employee_revisions"))
 
 
+def history_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Employee records that disagree with their version history."""
+    return history.audit_history(_t(spark, root, "employee_revisions"), _t(spark, root, "employee"))
+
+
 def revision_diff(spark: SparkSession, root: str) -> DataFrame:
     return history.revision_diff(_t(spark, root, "employee_revisions"))
 

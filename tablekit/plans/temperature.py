@@ -3,6 +3,8 @@ its published cells."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def grains_from_readings(readings: DataFrame) -> DataFrame:
     return stats.rollup_grains(stats.partial_stats(readings))
 
 
-def report_from_grains(grains: DataFrame) -> DataFrame:
+def report_from_grains(grains: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The published report columns from rolled-up grains."""
     return grains.where(F.col("n") > 0).select(
+        *by,
         "grain",
         "year",
         "area",
@@ -61,8 +64,12 @@ def temperature_report_job(spark: SparkSession, root: str) -> DataFrame:
     A rerun finds every output in place and changes nothing.
     """
     ws = job_dir(spark, "temperature_report", tables=[table_path(root, LINES)])
-    lines = landed_lines(spark, root)
-    classified = parse_reading_lines(lines)
+    return publish_report(parse_reading_lines(landed_lines(spark, root)), ws)
+
+
+def publish_report(classified: DataFrame, ws: str) -> DataFrame:
+    """Write classified lines, their statistics and cells under ``ws`` once; return the report."""
+    spark = classified.sparkSession
     write_once(classified.hint("rebalance", "status", "year"), f"{ws}/classified", partition_by=["status", "year"])
     readings = spark.read.schema(classified.schema).parquet(f"{ws}/classified").where(F.col("status") == OK)
     write_once(grains_from_readings(readings), f"{ws}/grains")
@@ -72,6 +79,35 @@ def temperature_report_job(spark: SparkSession, root: str) -> DataFrame:
     return report_from_grains(grains)
 
 
+def report_from_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report, run from the text files under ``folder``.
+
+    Files are read in parts, however large they are. The outputs are those of the report over
+    a lines table, and the quarantine also keeps the text of each unusable line.
+    """
+    configure_session(spark)
+    lines = landing.scan_text_lines(spark, folder).withColumn("text", F.col("line"))
+    classified = parse_reading_lines(lines).withColumn("text", F.when(F.col("status") != OK, F.col("text")))
+    return publish_report(classified, job_dir(spark, "report_from_text_files", tables=[folder]))
+
+
+def temperature_report_by_type_job(spark: SparkSession, root: str) -> DataFrame:
+    """The four-grain report of each measurement type."""
+    readings = usable_readings(landed_lines(spark, root))
+    partials = stats.partial_stats(readings, keys=("type", "year", "area"))
+    return report_from_grains(stats.rollup_grains(partials, by=["type"]), by=["type"])
+
+
+def temperature_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each area warms or cools per decade, by measurement type.
+
+    Misread years and marker values such as 9999 are left out.
+    """
+    readings = usable_readings(landed_lines(spark, root)).where(
+        F.col("year").between(1000, 9999) & F.col("value").between(-1000, 1000))
+    return stats.yearly_trend(readings)
+
+
 def quarantine(spark: SparkSession, report_dir: str) -> DataFrame:
     """Unusable lines recorded by a report run: path, line number and status."""
     classified = spark.read.parquet(f"{report_dir}/classified")

@@ -6,7 +6,7 @@ Landed files arrive as line rows ``(path, line_no, line)``, as produced by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import base_name
@@ -26,7 +26,7 @@ def read_text_lines(spark: SparkSession, path: str, path_glob: str | None = None
         reader = reader.option("pathGlobFilter", path_glob)
     files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     lines = files.select(
-        F.url_decode(F.col("path")).alias("path"),
+        _decoded(F.col("path")).alias("path"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
         F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
         F.col("value").endswith("\n").alias("_trailing"),
@@ -36,6 +36,21 @@ def read_text_lines(spark: SparkSession, path: str, path_glob: str | None = None
     return lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files under ``folder`` as ``(path, line)``, subfolders included.
+
+    A file is read in as many parts as its size asks for, so one of any size will do. That
+    leaves no line numbers. Lines end at a line feed, a carriage return or both.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return files.select(_decoded(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+
+
+def _decoded(path: Column) -> Column:
+    """A file's path as it was named; a plus sign stands for itself in a path."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per file: path, base name, line count and size in bytes (UTF-8 plus one
     line end per line)."""
