@@ -147,12 +147,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     sets = stage(rows.join(nodes, ["doc_id", *name], "left_semi").dropDuplicates(["doc_id", *name]), "sets")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
-    tokens = sets.select("doc_id", "n", F.posexplode_outer("prefix").alias("pos", "token"))
+    tokens = sets.select("doc_id", F.posexplode_outer("prefix").alias("pos", "token"))
     hubs = tokens.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     shared = stage(tokens.join(hubs.where("hub <> last").select("token", "hub"), "token"), "shared-tokens")
-    star = shared.where("doc_id <> hub").select(F.col("hub").alias("l_doc_id"), F.col("doc_id").alias("r_doc_id"))
+    star = shared.where("doc_id <> hub").select(F.col("hub").alias("l_doc_id"), F.col("doc_id").alias("r_doc_id")).distinct()
     for side in ("l", "r"):
-        star = star.distinct().join(_side(sets, side, "doc_id", "n", "ranges", *PARITY), f"{side}_doc_id")
+        star = star.join(_side(sets, side, "doc_id", "n", "ranges", *PARITY), f"{side}_doc_id")
     star = star.where(_may_be_similar(percent)).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
     links = verified(star, texts, size, percent)
 
@@ -161,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
         "component", F.coalesce("component", "doc_id"))
     open_tokens = grouped.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    left = grouped.join(open_tokens, "token", "left_semi").join(sets.select("doc_id", "ranges", *PARITY), "doc_id")
+    left = grouped.join(open_tokens, "token", "left_semi").join(sets.select("doc_id", "n", "ranges", *PARITY), "doc_id")
     left = stage(left, "open-tokens")
     columns = ("token", "doc_id", "n", "pos", "component", "ranges", *PARITY)
     rest = _side(left, "l", *columns).join(_side(left, "r", *columns), "token").where(
