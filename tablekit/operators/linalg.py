@@ -1,18 +1,14 @@
-"""Singular value decomposition of a sparse rating matrix and its low-rank rebuild.
+"""Singular value decomposition of a sparse rating matrix, its factors and its low-rank rebuild.
 
-The matrix is kept in long form ``(user_id, item_id, rating)``; absent cells are 0.
-Rows are users and columns are items. Two routes, chosen by the column count:
+The matrix A is kept in long form ``(user_id, item_id, rating)``; absent cells are 0. Rows are
+users and columns are items. Only the right singular vectors V come from a solver. Singular
+values, left vectors and the rebuild all follow from A·V, which is computed on the executors,
+so they do not depend on which solver found V:
 
-- Up to ``GRAM_MAX_COLUMNS`` columns, the Gram matrix AᵀA is built on the executors
-  from pairs of a row's cells (with the same skew-safe pair join as the similarity
-  jobs), and only that d×d matrix, whose size is checked, goes to the driver for its
-  eigendecomposition. U·Σ = A·V and the rebuild are computed on the executors.
-- Wider matrices use Spark's distributed SVD (``RowMatrix.computeSVD``, ARPACK): the
-  matrix stays on the executors as sparse row vectors and the driver holds vectors
-  of one row's length.
-
-Singular values do not depend on the order of rows or columns, so dense column
-indices are assigned without a global sort.
+- Up to ``GRAM_MAX_COLUMNS`` columns, the Gram matrix AᵀA is built on the executors from pairs
+  of a row's cells, and only that d×d matrix is decomposed on the driver.
+- Wider matrices use Spark's distributed solver (``RowMatrix.computeSVD``), which keeps the
+  matrix on the executors and the k vectors on the driver.
 """
 
 from __future__ import annotations
@@ -23,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Widest matrix whose d x d Gram matrix (8 * d^2 bytes) is decomposed on the driver.
 GRAM_MAX_COLUMNS = 4096
+# Share of the greatest singular value that is rounding error, and the least share with usable vectors.
+ROUNDING, SMALLEST = 1e-12, 1e-4
 
 
 def gram_eigen(cells: DataFrame, value: str = "rating"):
@@ -52,10 +50,6 @@ def gram_eigen(cells: DataFrame, value: str = "rating"):
     return values[order], vectors[:, order], ids
 
 
-def column_count(cells: DataFrame) -> int:
-    return cells.select("item_id").distinct().count()
-
-
 def column_index(cells: DataFrame, column: str) -> DataFrame:
     """Dense 0-based indices for the distinct values of ``column``: ``(column, idx)``.
 
@@ -68,108 +62,86 @@ def column_index(cells: DataFrame, column: str) -> DataFrame:
     return spark.createDataFrame(indexed, f"{column} string, idx long")
 
 
-def _row_matrix(cells: DataFrame, value: str = "rating"):
-    """Sparse rows ``(user_id, vector)`` of the matrix and the column index table."""
+def right_vectors(cells: DataFrame, k: int, value: str = "rating") -> tuple[DataFrame, int]:
+    """``(item_id, v)`` with each item's entries in the leading right singular vectors, and
+    how many vectors there are: ``k``, or fewer where the matrix is narrower."""
+    spark = cells.sparkSession
+    if cells.select("item_id").distinct().count() <= GRAM_MAX_COLUMNS:
+        _, vectors, ids = gram_eigen(cells, value)
+        found = min(k, len(ids))
+        rows = [(item, vectors[i, :found].tolist()) for i, item in enumerate(ids)]
+        return spark.createDataFrame(rows, "item_id string, v array<double>"), found
     from pyspark.mllib.linalg import Vectors
+    from pyspark.mllib.linalg.distributed import RowMatrix
 
-    items = column_index(cells, "item_id")
-    n_cols = items.count()
+    items = column_index(cells, "item_id").checkpoint()
+    width = items.count()
     entries = cells.join(items, "item_id").groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("idx"), F.col(value).cast("double")))).alias("e")
-    )
+        F.sort_array(F.collect_list(F.struct("idx", F.col(value).cast("double").alias("x")))).alias("row"))
+    rows = entries.rdd.map(lambda r: Vectors.sparse(width, [e["idx"] for e in r["row"]], [e["x"] for e in r["row"]]))
+    rows.cache()
+    solved = RowMatrix(rows, numCols=width).computeSVD(min(k, width), rCond=1e-12).V.toArray()
+    rows.unpersist()
+    numbered = spark.createDataFrame(list(enumerate(solved.tolist())), "idx long, v array<double>")
+    return numbered.join(items, "idx").select("item_id", "v"), solved.shape[1]
 
-    def to_vector(row):
-        idx = [int(e[0]) for e in row["e"]]
-        vals = [float(e[1]) for e in row["e"]]
-        return row["user_id"], Vectors.sparse(n_cols, idx, vals)
 
-    return entries.rdd.map(to_vector), items, n_cols
+def projected_users(cells: DataFrame, vectors: DataFrame, count: int, value: str = "rating") -> DataFrame:
+    """A·V as ``(user_id, us)``: left singular vectors times their singular values."""
+    sums = [F.sum(F.col(value) * F.col("v")[j]) for j in range(count)]
+    return cells.join(vectors, "item_id").groupBy("user_id").agg(F.array(*sums).alias("us"))
+
+
+def _lengths(users: DataFrame, count: int) -> list[float]:
+    """The length of each column of A·V, which is its singular value.
+
+    Lengths within rounding error of the greatest one are 0: the rank is lower.
+    """
+    if not count:
+        return []
+    found = [x or 0.0 for x in users.agg(*[F.sqrt(F.sum(F.col("us")[j] * F.col("us")[j])) for j in range(count)]).first()]
+    return [x if x > ROUNDING * max(found) else 0.0 for x in found]
 
 
 def singular_values(cells: DataFrame, k: int = 10, value: str = "rating") -> DataFrame:
     """The ``k`` largest singular values as ``(component, singular_value)``.
 
-    Components run 1 .. min(k, rows, columns); values below the solver's numerical rank
-    are reported as 0.
+    Components run 1 .. min(k, rows, columns), with zeros where the rank is lower.
     """
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    spark = cells.sparkSession
-    if column_count(cells) <= GRAM_MAX_COLUMNS:
-        values, _, ids = gram_eigen(cells, value)
-        n_rows = cells.select("user_id").distinct().count()
-        m = min(k, n_rows, len(ids))
-        sv = [float(np.sqrt(max(v, 0.0))) for v in values[:m]]
-        return spark.createDataFrame(list(enumerate(sv, start=1)), "component int, singular_value double")
-    rows, _, n_cols = _row_matrix(cells, value)
-    rows = rows.map(lambda p: p[1]).cache()
-    n_rows = rows.count()
-    m = min(k, n_rows, n_cols)
-    spark = cells.sparkSession
-    if m == 0:
-        return spark.createDataFrame([], "component int, singular_value double")
-    svd = RowMatrix(rows, n_rows, n_cols).computeSVD(m, computeU=False, rCond=1e-12)
-    values = [float(v) for v in svd.s.toArray()]
-    rows.unpersist()
-    values += [0.0] * (m - len(values))
-    return spark.createDataFrame(list(enumerate(values, start=1)), "component int, singular_value double")
+    vectors, count = right_vectors(cells, k, value)
+    found = sorted(_lengths(projected_users(cells, vectors, count, value), count), reverse=True)
+    shape = cells.agg(F.count_distinct("user_id"), F.count_distinct("item_id")).first()
+    found = (found + [0.0] * k)[: min(k, *shape)]
+    return cells.sparkSession.createDataFrame(list(enumerate(found, 1)), "component int, singular_value double")
 
 
-def low_rank_cells(cells: DataFrame, k: int = 2, value: str = "rating") -> DataFrame:
-    """The best rank-``k`` approximation evaluated at every stored cell:
-    ``(user_id, item_id, rating, approx)``.
+def factors(cells: DataFrame, k: int = 10, value: str = "rating") -> tuple[DataFrame, DataFrame]:
+    """Left and right singular vectors as ``(id, component, singular_value, value)`` tables.
 
-    U·Σ stays distributed (one k-vector per user); Vᵀ has one k-vector per item and is
-    joined to the cells as a table.
+    Components below ``SMALLEST`` of the greatest singular value are left out of both: their
+    left vectors would be mostly rounding error.
     """
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+    vectors, count = right_vectors(cells, k, value)
+    users = projected_users(cells, vectors, count, value).checkpoint()
+    found = _lengths(users, count)
+    order = sorted((j for j in range(count) if found[j] > SMALLEST * max(found)), key=lambda j: -found[j])
 
-    spark = cells.sparkSession
-    if column_count(cells) <= GRAM_MAX_COLUMNS:
-        return _low_rank_by_gram(cells, k, value)
-    rows, items, n_cols = _row_matrix(cells, value)
-    users = column_index(cells, "user_id")
-    keyed = rows.toDF(["user_id", "vec"]).join(users, "user_id")
-    # The solver makes many passes over the rows; keep them cached while it runs.
-    indexed = keyed.rdd.map(lambda r: IndexedRow(r["idx"], r["vec"])).cache()
-    mat = IndexedRowMatrix(indexed, users.count(), n_cols)
-    svd = mat.computeSVD(k, computeU=True, rCond=1e-12)
-    s = [float(v) for v in svd.s.toArray()]
-    r = len(s)
-    v = svd.V.toArray()
-    v_rows = [(i, [float(v[i, j]) for j in range(r)]) for i in range(v.shape[0])] if r else []
-    v_df = spark.createDataFrame(v_rows, "idx long, v array<double>")
-    u_df = spark.createDataFrame(
-        svd.U.rows.map(lambda row: (int(row.index), [float(x) * s[j] for j, x in enumerate(row.vector.toArray())])),
-        "idx long, us array<double>",
-    ).checkpoint()
-    indexed.unpersist()
-    with_u = cells.select("user_id", "item_id", F.col(value).alias("rating")) \
-        .join(users.withColumnRenamed("idx", "uidx"), "user_id") \
-        .join(items.withColumnRenamed("idx", "iidx"), "item_id")
-    joined = with_u.join(u_df.withColumnRenamed("idx", "uidx"), "uidx").join(
-        v_df.withColumnRenamed("idx", "iidx"), "iidx"
-    )
-    approx = F.aggregate(F.zip_with("us", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    return joined.select("user_id", "item_id", "rating", approx.alias("approx"))
+    def table(rows: DataFrame, key: str, entries: str, scaled: bool) -> DataFrame:
+        parts = F.array(*[
+            F.struct(F.lit(i).alias("component"), F.lit(found[j]).alias("singular_value"),
+                     (F.col(entries)[j] / (found[j] if scaled else 1.0)).alias("value"))
+            for i, j in enumerate(order, 1)
+        ]).cast("array<struct<component:int,singular_value:double,value:double>>")
+        return rows.select(F.col(key).alias("id"), F.inline(parts))
 
+    return table(users, "user_id", "us", True), table(vectors, "item_id", "v", False)
 
-def _low_rank_by_gram(cells: DataFrame, k: int, value: str) -> DataFrame:
-    """Rank-k rebuild A·V·Vᵀ at every stored cell, V being AᵀA's k leading eigenvectors.
-    V has one k-vector per column and is joined as a table; A·V is summed per row on
-    the executors."""
-    spark = cells.sparkSession
-    values, vectors, ids = gram_eigen(cells, value)
-    r = min(k, len(ids))
-    v_df = spark.createDataFrame(
-        [(c, [float(x) for x in vectors[i, :r]]) for i, c in enumerate(ids)], "item_id string, v array<double>"
-    )
-    base = cells.select("user_id", "item_id", F.col(value).cast("double").alias("rating"))
-    with_v = base.join(v_df, "item_id")
-    parts = with_v.select("user_id", F.posexplode("v").alias("j", "vj"), "rating")
-    us = parts.groupBy("user_id", "j").agg(F.sum(F.col("rating") * F.col("vj")).alias("s")) \
-        .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("j", "s"))).alias("_us")) \
-        .select("user_id", F.transform("_us", lambda e: e["s"]).alias("us"))
-    joined = with_v.join(us, "user_id")
+
+def low_rank_cells(cells: DataFrame, k: int = 2, value: str = "rating") -> DataFrame:
+    """The best rank-``k`` approximation A·V·Vᵀ at every stored cell:
+    ``(user_id, item_id, rating, approx)``."""
+    vectors, count = right_vectors(cells, k, value)
+    base = cells.select("user_id", "item_id", F.col(value).alias("rating"))
+    joined = base.join(vectors, "item_id").join(projected_users(base, vectors, count), "user_id")
     approx = F.aggregate(F.zip_with("us", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     return joined.select("user_id", "item_id", "rating", approx.alias("approx"))
