@@ -1,95 +1,128 @@
 """Singular value decomposition of a sparse rating matrix, its factors and its low-rank rebuild.
 
 The matrix A is kept in long form ``(user_id, item_id, rating)``; absent cells are 0. Rows are
-users and columns are items. Only the right singular vectors V come from a solver. Singular
-values, left vectors and the rebuild all follow from A·V, which is computed on the executors,
-so they do not depend on which solver found V:
-
-- Up to ``GRAM_MAX_COLUMNS`` columns, the Gram matrix AᵀA is built on the executors from pairs
-  of a row's cells, and only that d×d matrix is decomposed on the driver.
-- Wider matrices use Spark's distributed solver (``RowMatrix.computeSVD``), which keeps the
-  matrix on the executors and the k vectors on the driver.
+users and columns are items. The right singular vectors V come from a block Lanczos method
+(Golub and Underwood, "The block Lanczos method for computing eigenvalues", 1977): a block of
+random vectors is multiplied by AᵀA again and again, and V is the best fit within all blocks so
+far. A, the blocks and V are tables. Only products between the few columns of the blocks reach
+the driver, and their number does not grow with A. Singular values, left vectors and the rebuild
+follow from A·V.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Widest matrix whose d x d Gram matrix (8 * d^2 bytes) is decomposed on the driver.
-GRAM_MAX_COLUMNS = 4096
+#: Vectors in a block beyond those that are asked for; more of them save rounds.
+SPARE_VECTORS = 14
+#: Rounds end when AᵀA·v is a multiple of v, up to this share of the greatest eigenvalue.
+TOLERANCE = 1e-8
+#: A direction whose squared length is a smaller share of the block's is rounding error.
+NO_DIRECTION = 1e-12
 # Share of the greatest singular value that is rounding error, and the least share with usable vectors.
-ROUNDING, SMALLEST = 1e-12, 1e-4
-
-
-def gram_eigen(cells: DataFrame, value: str = "rating"):
-    """Eigenvalues (descending) and eigenvectors of AᵀA, with the column ids in index
-    order. AᵀA[i, j] = Σ over rows of a_ri * a_rj, from pairs of each row's cells."""
-    from tablekit.operators.recommend import co_rated_pairs
-
-    long = cells.select(
-        F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), F.col(value).cast("double").alias("rating")
-    )
-    off = co_rated_pairs(long).groupBy("user_a", "user_b").agg(F.sum(F.col("x") * F.col("y")).alias("g"))
-    diag = long.groupBy("user_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("g")).toArrow()
-    ids = sorted(diag.column("user_id").to_pylist())
-    pos = {c: i for i, c in enumerate(ids)}
-    gram = np.zeros((len(ids), len(ids)))
-    d_idx = np.array([pos[c] for c in diag.column("user_id").to_pylist()], dtype=np.int64)
-    gram[d_idx, d_idx] = diag.column("g").to_numpy()
-    # At most d * (d - 1) / 2 entries, d being checked against GRAM_MAX_COLUMNS; moved as Arrow.
-    entries = off.toArrow()
-    a = np.array([pos[c] for c in entries.column("user_a").to_pylist()], dtype=np.int64)
-    b = np.array([pos[c] for c in entries.column("user_b").to_pylist()], dtype=np.int64)
-    g = entries.column("g").to_numpy()
-    gram[a, b] = g
-    gram[b, a] = g
-    values, vectors = np.linalg.eigh(gram)
-    order = np.argsort(values)[::-1]
-    return values[order], vectors[:, order], ids
-
-
-def column_index(cells: DataFrame, column: str) -> DataFrame:
-    """Dense 0-based indices for the distinct values of ``column``: ``(column, idx)``.
-
-    ``zipWithIndex`` numbers partitions by their counts, so no single task sees all
-    values.
+ROUNDING, SMALLEST = 1e-10, 1e-4
+
+
+def _times(cells: DataFrame, vectors: DataFrame, over: str, to: str, count: int, value: str, out: str) -> DataFrame:
+    """The matrix, or its transpose, times the ``count`` vectors in column ``v``."""
+    sums = [F.sum(F.col(value) * F.col("v")[j]) for j in range(count)]
+    return cells.join(vectors, over).groupBy(to).agg(F.array(*sums).cast("array<double>").alias(out))
+
+
+def _after(rows: pd.DataFrame, steps: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The basis ``q`` of some items, and their block ``w`` after each step ``(w - q·c)·m``."""
+    q, w = np.stack(rows["q"]), np.stack(rows["w"])
+    for c, m in steps:
+        w = (w - q @ c) @ m
+    return q, w
+
+
+def _products(table: DataFrame, steps: list, size: int, new: int) -> tuple[np.ndarray, np.ndarray]:
+    """qᵀw and wᵀw over all items, for ``size`` vectors in the basis and ``new`` in the block."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size + new, new))
+        for rows in batches:
+            if len(rows):
+                q, w = _after(rows, steps)
+                total += np.hstack([q, w]).T @ w
+        yield pd.DataFrame({"cell": np.arange(total.size), "x": total.ravel()})
+
+    sums = table.select("q", "w").mapInPandas(add, "cell long, x double").groupBy("cell").agg(F.sum("x").alias("x"))
+    found, total = sums.toPandas(), np.zeros((size + new) * new)
+    total[found["cell"]] = found["x"]
+    total = total.reshape(size + new, new)
+    return total[:size], total[size:]
+
+
+def _orthonormal(known: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The step that takes the basis out of a block and makes the rest orthonormal."""
+    lengths, turned = np.linalg.eigh(squares - known.T @ known)
+    real = lengths > NO_DIRECTION * np.trace(squares)
+    return known, turned[:, real] / np.sqrt(lengths[real])
+
+
+def _extended(table: DataFrame, known: np.ndarray, squares: np.ndarray) -> tuple[DataFrame, int]:
+    """The basis with what is new in the block behind it, and its size.
+
+    The step is made twice, because rounding leaves the first result slightly askew.
     """
-    distinct = cells.select(column).distinct()
-    spark = cells.sparkSession
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    return spark.createDataFrame(indexed, f"{column} string, idx long")
+    steps = [_orthonormal(known, squares)]
+    steps.append(_orthonormal(*_products(table, steps, len(known), steps[0][1].shape[1])))
+
+    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield pd.DataFrame({"item_id": rows["item_id"], "q": list(np.hstack(_after(rows, steps)))})
+
+    basis = table.select("item_id", "q", "w").mapInPandas(extend, "item_id string, q array<double>")
+    return basis.checkpoint(), len(known) + steps[1][1].shape[1]
 
 
 def right_vectors(cells: DataFrame, k: int, value: str = "rating") -> tuple[DataFrame, int]:
     """``(item_id, v)`` with each item's entries in the leading right singular vectors, and
     how many vectors there are: ``k``, or fewer where the matrix is narrower."""
-    spark = cells.sparkSession
-    if cells.select("item_id").distinct().count() <= GRAM_MAX_COLUMNS:
-        _, vectors, ids = gram_eigen(cells, value)
-        found = min(k, len(ids))
-        rows = [(item, vectors[i, :found].tolist()) for i, item in enumerate(ids)]
-        return spark.createDataFrame(rows, "item_id string, v array<double>"), found
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    items = column_index(cells, "item_id").checkpoint()
-    width = items.count()
-    entries = cells.join(items, "item_id").groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("idx", F.col(value).cast("double").alias("x")))).alias("row"))
-    rows = entries.rdd.map(lambda r: Vectors.sparse(width, [e["idx"] for e in r["row"]], [e["x"] for e in r["row"]]))
-    rows.cache()
-    solved = RowMatrix(rows, numCols=width).computeSVD(min(k, width), rCond=1e-12).V.toArray()
-    rows.unpersist()
-    numbered = spark.createDataFrame(list(enumerate(solved.tolist())), "idx long, v array<double>")
-    return numbered.join(items, "idx").select("item_id", "v"), solved.shape[1]
+    new = k + SPARE_VECTORS
+    random = F.array(*[F.xxhash64("item_id", F.lit(j)) / F.lit(2.0**63) for j in range(new)])
+    start = cells.select("item_id").distinct().select(
+        "item_id", F.array().cast("array<double>").alias("q"), random.alias("w")).checkpoint()
+    basis, size = _extended(start, *_products(start, [], 0, new))
+    first, fitted = 0, np.zeros((0, 0))
+    while True:
+        # The last block starts at ``first``; ``fitted`` is qᵀ·AᵀA·q.
+        last = basis.select("item_id", F.slice("q", first + 1, size - first).alias("v"))
+        users = _times(cells, last, "item_id", "user_id", size - first, value, "v")
+        block = _times(cells, users, "user_id", "item_id", size - first, value, "w")
+        table = basis.join(block, "item_id").checkpoint()
+        known, squares = _products(table, [], size, size - first)
+        fitted = np.pad(fitted, (0, size - first))
+        fitted[first:] = known.T
+        fitted[:, first:] = known
+        values, turned = np.linalg.eigh(fitted)
+        best = turned[:, ::-1][:, :k]
+        error = ((squares - known.T @ known) @ best[first:] * best[first:]).sum(axis=0)
+        if error.max(initial=0) <= (TOLERANCE * values.max(initial=0)) ** 2:
+            break
+        basis, longer = _extended(table, known, squares)
+        if longer == size:
+            break
+        first, size = size, longer
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield pd.DataFrame({"item_id": rows["item_id"], "v": list(np.stack(rows["q"]) @ best)})
+
+    return basis.mapInPandas(fit, "item_id string, v array<double>").checkpoint(), best.shape[1]
 
 
 def projected_users(cells: DataFrame, vectors: DataFrame, count: int, value: str = "rating") -> DataFrame:
     """A·V as ``(user_id, us)``: left singular vectors times their singular values."""
-    sums = [F.sum(F.col(value) * F.col("v")[j]) for j in range(count)]
-    return cells.join(vectors, "item_id").groupBy("user_id").agg(F.array(*sums).alias("us"))
+    return _times(cells, vectors, "item_id", "user_id", count, value, "us")
 
 
 def _lengths(users: DataFrame, count: int) -> list[float]:

@@ -122,15 +122,3 @@ def test_hot_item_blocks_give_the_same_pairs(spark):
     key = lambda r: (r.user_a, r.user_b)
     assert sorted(map(tuple, blocked), key=repr) == sorted(map(tuple, plain), key=repr)
     assert len(plain) == 60 * 59 // 2
-
-
-def test_wide_matrix_route_agrees(spark, monkeypatch):
-    # The same made-up 6 x 4 matrix, through the distributed solver used for wide matrices.
-    monkeypatch.setattr(linalg, "GRAM_MAX_COLUMNS", 0)
-    rows = [[5, 5, 0, 5], [5, 0, 3, 4], [3, 4, 0, 3], [0, 0, 5, 3], [5, 4, 4, 5], [5, 4, 5, 5]]
-    cells = [(str(i), str(j), float(v)) for i, r in enumerate(rows) for j, v in enumerate(r) if v]
-    df = spark.createDataFrame(cells, "user_id string, item_id string, rating double")
-    sv = [r.singular_value for r in linalg.singular_values(df, 3).orderBy("component").collect()]
-    np.testing.assert_allclose(sv, [17.7139, 6.3917, 3.0980], atol=1e-4)
-    got = {(r.user_id, r.item_id): r.approx for r in linalg.low_rank_cells(df, 2).collect()}
-    assert got[("0", "0")] == pytest.approx(5.2885, abs=1e-4)
