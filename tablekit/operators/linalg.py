@@ -80,7 +80,7 @@ def _extended(table: DataFrame, known: np.ndarray, squares: np.ndarray) -> tuple
                 yield pd.DataFrame({"item_id": rows["item_id"], "q": list(np.hstack(_after(rows, steps)))})
 
     basis = table.select("item_id", "q", "w").mapInPandas(extend, "item_id string, q array<double>")
-    return basis.checkpoint(), len(known) + steps[1][1].shape[1]
+    return basis, len(known) + steps[1][1].shape[1]
 
 
 def right_vectors(cells: DataFrame, k: int, value: str = "rating") -> tuple[DataFrame, int]:
