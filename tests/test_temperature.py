@@ -114,7 +114,7 @@ def test_report_job_is_idempotent_and_writes_outputs(spark, sf0001):
     from tablekit.session import job_dir
     from tablekit.sources.tables import table_path
 
-    ws = job_dir(spark, "temperature_report", table_path(sf0001, "temperature_lines"))
+    ws = job_dir(spark, "temperature_report", tables=[table_path(sf0001, "temperature_lines")])
     quarantine = temperature.quarantine(spark, ws)
     assert quarantine.where(F.col("status") == "ok").count() == 0
     assert quarantine.count() > 0
