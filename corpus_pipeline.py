@@ -17,9 +17,16 @@ from tablekit.sources.tables import read_table
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or without a letter."""
+    """Drop documents without text or without a letter.
+
+    The network has a part in it only if some documents are labelled ``und`` themselves: then
+    texts that it takes for such go too. Any other prediction keeps the document, and so does a
+    corpus without labels, from which no network can be trained.
+    """
     found = language.identify_language(docs)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    # A text with a letter has score 0 only if there was nothing to learn from.
+    untrained = F.col("text").rlike(r"\p{L}") & (F.col("score") == 0)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) | untrained).select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
