@@ -1,8 +1,9 @@
 """Find the licence of every file: from its own text, or else from the nearest folder above.
 
-Each line and each paragraph of a file is compared with licence templates by the cosine of
-their TF-IDF vectors. Files without a licence of their own take that of the licence file in
-the nearest folder above them.
+Each line, each paragraph and each run of words as long as a template is compared with licence
+templates by the cosine of their TF-IDF vectors. Runs go on over line breaks and comment marks,
+so what stands around a notice doesn't hide it. Files without a licence of their own take that
+of the licence file in the nearest folder above them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log, sqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,11 +84,15 @@ def document_frequencies(texts: DataFrame, vocabulary: frozenset[str]) -> tuple[
 class Matcher:
     """Cosine of a passage to each template. Words of no template weigh as much as the rarest word."""
 
-    def __init__(self, frequencies: dict[str, int], n_texts: int, templates: dict[str, list[str]]):
+    def __init__(self, frequencies: dict[str, int], n_texts: int, templates: dict[str, list[str]],
+                 threshold: float = 0.75):
+        self.threshold = threshold
         self.rare = log(2 + n_texts)
         self.weights = {}
         self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.names = []
+        self.lengths: list[int] = []
+        self.naming: list[set[str]] = []  # words of the identifier, but for numbers, that the template holds
         for name, passages in templates.items():
             for passage in passages:
                 counts = Counter(WORD.findall(passage.lower()))
@@ -96,6 +102,15 @@ class Matcher:
                 for word, n in counts.items():
                     self.postings[word].append((len(self.names), n * self.weights[word] / length))
                 self.names.append(name)
+                self.lengths.append(counts.total())
+                self.naming.append({w for w in WORD.findall(name.lower()) if w in counts and w.isalpha()})
+        # Row 0 stands for all words of no template.
+        self.codes = {word: i for i, word in enumerate(self.weights, 1)}
+        self.squares = np.array([self.rare, *self.weights.values()]) ** 2
+        self.parts = np.zeros((len(self.names), len(self.squares)))
+        for word, found in self.postings.items():
+            for template, part in found:
+                self.parts[template, self.codes[word]] = part
 
     def best(self, passage: str) -> tuple[float, str]:
         counts = Counter(WORD.findall(passage.lower()))
@@ -111,11 +126,38 @@ class Matcher:
         template = max(scores, key=lambda t: (scores[t], -t))
         return scores[template] / sqrt(squares), self.names[template]
 
+    def runs(self, text: str) -> Iterator[tuple[float, str]]:
+        """Score and licence of the runs of words, each as long as a template, that reach the threshold.
+
+        A run must hold the words that name the licence: short notices of two licences differ in little else.
+        """
+        words = WORD.findall(text.lower())
+        codes = np.fromiter((self.codes.get(w, 0) for w in words), np.intp, len(words))
+        present = np.bincount(codes, minlength=len(self.squares)) > 0
+        # No run is closer to a template than the template's words that the text holds at all.
+        within_reach = np.flatnonzero(self.parts**2 @ present >= self.threshold**2 - 1e-6)
+        if not len(words) or not len(within_reach):
+            return
+        squares = np.concatenate(([0.0], np.cumsum(self.squares[codes])))
+        for template in within_reach:
+            name, naming, length = self.names[template], self.naming[template], min(self.lengths[template], len(words))
+            products = np.concatenate(([0.0], np.cumsum((self.parts[template] * np.sqrt(self.squares))[codes])))
+            product = products[length:] - products[:-length]
+            # A word that occurs twice in a run adds more to its length than this, so no run is missed.
+            most = product / np.sqrt(np.maximum(squares[length:] - squares[:-length], 1e-9))
+            near = np.flatnonzero(most >= self.threshold - 1e-6)
+            for run, value in {tuple(words[i : i + length]): product[i] for i in near}.items():
+                if naming.issubset(run):
+                    weights = (n * self.weights.get(w, self.rare) for w, n in Counter(run).items())
+                    score = value / sqrt(sum(w * w for w in weights))
+                    if score >= self.threshold:
+                        yield float(score), name
+
     def scan(self, text: str) -> tuple[str | None, float]:
-        """The best match of any line or paragraph."""
+        """The best match of any line or paragraph, or of a run of words that reaches the threshold."""
         lines = text.split("\n")
         passages = set(lines) | ({" ".join(p.split("\n")) for p in re.split(r"\n\s*\n", text)} if len(lines) > 1 else set())
-        score, name = max((self.best(p) for p in passages), default=(0.0, ""))
+        score, name = max((*(self.best(p) for p in passages), *self.runs(text)), default=(0.0, ""))
         return name or None, min(score, 1.0)
 
 
@@ -145,7 +187,7 @@ def scan_licenses(files: DataFrame, threshold: float = 0.75, path: str = "path",
     rows = files.select(
         *[c for c in files.columns if c not in (*added, text)], F.coalesce(F.col(text), F.lit("")).alias("text"))
     vocabulary = frozenset(w for group in templates.values() for p in group for w in WORD.findall(p.lower()))
-    matcher = Matcher(*document_frequencies(rows, vocabulary), templates)
+    matcher = Matcher(*document_frequencies(rows, vocabulary), templates, threshold)
 
     @F.pandas_udf("stated string, score double")
     def match(texts: pd.Series) -> pd.DataFrame:

@@ -178,6 +178,36 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).collect() == []
 
 
+# Made up for the test: files that state a licence next to other text, and one under a licence without a template.
+CODE = "import os\nfor name in os.listdir(folder):\n    print(name, size(name), owner(name), sep=tab)\n" * 3
+MIT_FILE = (
+    "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + licenses.TEMPLATES["MIT"][1].replace("person ", "person\n")
+    + ", including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or "
+    "sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the "
+    "following conditions:\n\nThe above copyright notice shall be included in all copies.")
+
+
+def commented(notice):
+    words = notice.split()
+    return "".join(f"# {' '.join(words[i : i + 9])}\n" for i in range(0, len(words), 9)) + CODE
+
+
+@pytest.mark.parametrize("common", [0, 5000])
+@pytest.mark.parametrize(("text", "license"), [
+    *[(commented(licenses.TEMPLATES[name][1]), name) for name in ("MIT", "BSD-3-Clause", "GPL-3.0", "Apache-2.0")],
+    (f"This page was written by hand and is long. {licenses.TEMPLATES['MIT'][0]} Some more words follow on the line.", "MIT"),
+    (MIT_FILE, "MIT"),
+    ("/* SPDX-License-Identifier: GPL-2.0-only */ " + CODE, None), (CODE, None), ("", None),
+])
+def test_words_around_a_notice_do_not_hide_it(text, license, common):
+    """Also where many texts hold the words of the templates."""
+    words = {w for group in licenses.TEMPLATES.values() for p in group for w in licenses.WORD.findall(p.lower())}
+    everyday = {"the", "under", "of", "to", "in", "and", "is", "this", "mit"}
+    matcher = licenses.Matcher({w: 900_000 if w in everyday else common for w in words}, 5_000_000, licenses.TEMPLATES)
+    name, score = matcher.scan(text)
+    assert (name if score >= 0.75 else None) == license
+
+
 # --- classifiers
 
 def test_language_of_held_out_rows(spark, sf001):
