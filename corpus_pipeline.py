@@ -40,10 +40,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of documents with at least 80 percent equal five-word shingles keep the first."""
-    groups = ngram_join.near_duplicate_groups(docs, size=5, percent=80)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of documents with at least 80 percent equal five-word shingles keep the first.
+
+    That is the one with the smallest id. Rows are told apart by all their columns, so neither
+    rows that share an id nor those without one are taken for each other.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = ngram_join.near_duplicate_groups(rows, size=5, percent=80, doc_id="_row").distinct()
+    members = stage(rows.select("_row", "doc_id").distinct().join(
+        groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row"), "members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    extra = members.join(first, "component_id").where("_row <> first").select("_row")
+    return rows.join(extra, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

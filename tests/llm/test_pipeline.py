@@ -17,3 +17,13 @@ def test_language_stage_drops_only_texts_without_a_letter(spark, lang):
     left = corpus_pipeline.keep_known_language(spark, documents(spark, rows), "")
     assert left.columns == documents(spark, rows).columns
     assert sorted(r.doc_id for r in left.collect()) == list(range(8))
+
+
+def test_one_of_near_copies_stays_whatever_the_ids(spark):
+    # Made up for the test: a row twice, copies without an id, and two texts that share an id.
+    first, second, third = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, first, "en"), (1, first, "en"), (2, first + " more", "en"), (7, first, "en"), (7, second, "en"),
+            (None, first, "en"), (None, third, "en"), (None, third, "en"), (None, third, "de")]
+    left = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), "")
+    assert left.columns == documents(spark, rows).columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, third), (1, first), (7, second)]
