@@ -1,13 +1,11 @@
-"""Toxicity scores from class-conditional Kneser-Ney models over characters.
-
-Two models of the next character after four others, one learned from toxic and one from
-ordinary texts, give each character a log-likelihood ratio. Both back off to the same lower
-orders, built from continuation counts over both classes, so an expression that is rare in both
-counts for neither. A text's means of the ratio, over the whole of it and over its worst
-passages of a few lengths, are turned into a probability by a logistic regression.
-
-Characters are mapped to 32 symbols, so there are at most 2**25 runs of five and the model has
-a fixed greatest size however much text it learns from.
+"""Toxicity scores from runs of characters that are surely more frequent in toxic texts.
+
+A Spark table counts in how many toxic and ordinary texts every run of a few characters occurs.
+Runs are made of the real characters, so expressions in any script, or written with digits and
+signs, can be learned, and the table grows with the labelled texts. A run's weight is the lower
+end of a confidence interval of its log odds ratio: chance finds in few texts count little. Texts
+are joined with the weighted runs, and a logistic regression turns the strongest weight and the
+sum of all into a probability.
 """
 
 from __future__ import annotations
@@ -22,115 +20,70 @@ from pyspark.sql import functions as F
 from tablekit.llm.folds import HELD_OUT, chunks_of, fit_logistic, fold
 from tablekit.llm.text import stage
 
-ORDER, SYMBOL_BITS, DISCOUNT = 5, 5, 0.75
-#: Lengths of the passages that are scored, in characters.
-PASSAGES = (8, 12, 16, 24)
-#: Fold that sets the weights of the regression; the models learn from the other two.
+#: Lengths of runs in characters. Short ones are words in some scripts, long ones tell stems apart in others.
+LENGTHS = (2, 3, 5)
+#: Width of the confidence interval in standard errors, and the least weight: surely twice as frequent.
+ERRORS, LEAST_WEIGHT = 2.5, float(np.log(2))
+#: Fold that sets the weights of the regression; the counts come from the other two.
 CALIBRATION = 3
-#: Long texts are scored in steps of this many bytes.
-STEP_BYTES = 1 << 20
-
+#: Long texts are cut into runs in steps of this many characters.
+STEP_CHARS = 1 << 20
+#: Texts are first compared with this many bits that hold the remainders of the weighted runs. More
+#: runs than that only make the join larger.
+FILTER_BITS = 1 << 22
+#: The weighted runs are broadcast up to this many; more are joined by a shuffle.
+MAX_BROADCAST_RUNS = 1_000_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def _symbols() -> np.ndarray:
-    """a to z without case are 1 to 26, other ASCII is 0, and the bytes of other letters share five."""
-    out = np.zeros(256, np.int32)
-    for i in range(26):
-        out[ord("a") + i] = out[ord("A") + i] = i + 1
-    out[0x80:0xC0] = 27 + np.arange(64) % 4
-    out[0xC0:] = 31
-    return out
 
+def runs(text: str, wanted: np.ndarray | None = None) -> np.ndarray:
+    """The 64-bit hashes of all different runs in ``text``, without case and with single blanks.
 
-SYMBOLS = _symbols()
-
+    ``wanted`` tells for each remainder by its length whether hashes with it are of interest.
+    """
+    data = f" {' '.join(text.lower().split())} "
+    out = []
+    for start in range(0, len(data), STEP_CHARS):
+        part = data[start : start + STEP_CHARS + max(LENGTHS) - 1]
+        chars = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        for length in LENGTHS:
+            span = max(len(chars) - length + 1, 0)
+            hashes = np.full(span, length, np.uint64)
+            for k in range(length):
+                hashes = hashes * FACTOR + chars[k : k + span]
+            hashes ^= hashes >> np.uint64(32)
+            if wanted is not None:
+                hashes = hashes[wanted[(hashes % np.uint64(len(wanted))).astype(np.intp)]]
+            out.append(np.unique(hashes))
+    return np.unique(np.concatenate(out)).view(np.int64)
+
+
+def count_runs(texts: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and ``ordinary`` rows of (``text``, ``toxic``) each ``run`` occurs."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in chunks_of(500)(batches):
+            for toxic, rows in block.groupby("toxic"):
+                found, n = np.unique(np.concatenate([runs(t) for t in rows["text"]]), return_counts=True)
+                yield pd.DataFrame({"run": found, "toxic": n * toxic, "ordinary": n * (1 - toxic)})
 
-def runs(data: bytes) -> np.ndarray:
-    """The code of each symbol with the ``ORDER`` - 1 before it; blanks stand before the text."""
-    symbols = SYMBOLS[np.frombuffer(b" " * (ORDER - 1) + data, np.uint8)]
-    codes = np.zeros(len(data), np.int32)
-    for k in range(ORDER):
-        codes = (codes << SYMBOL_BITS) | symbols[k : k + len(data)]
-    return codes
+    return texts.mapInPandas(count, "run long, toxic long, ordinary long").groupBy("run").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def count_runs(texts: DataFrame) -> pd.DataFrame:
-    """Counts ``toxic`` and ``ordinary`` of every run, over all rows of (``text``, ``toxic``)."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in chunks_of(1000)(batches):
-            for toxic, rows in block.groupby("toxic"):
-                data = "\n".join(rows["text"]).encode("utf-8", "surrogatepass")
-                codes, n = np.unique(runs(data + b" "), return_counts=True)
-                yield pd.DataFrame({"code": codes, "toxic": np.int32(toxic), "n": n})
-
-    counted = texts.mapInPandas(count, "code int, toxic int, n long")
-    return counted.groupBy("code").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("ordinary"),
-    ).toPandas()
-
-
-def _shared_backoff(seen: np.ndarray, order: int) -> np.ndarray:
-    """Probability of each run of ``order`` symbols' last one, from how many symbols precede the run."""
-    width = 1 << SYMBOL_BITS
-    if order == 0:
-        return np.full(1, 1 / width)
-    codes = np.unique(seen) & ((1 << (SYMBOL_BITS * order)) - 1)
-    n = np.bincount(codes, minlength=width**order).reshape(-1, width).astype(np.float64)
-    low = _shared_backoff(codes, order - 1)
-    low = np.full(width, low[0]) if order == 1 else np.tile(low.reshape(-1, width), (width, 1))
-    total = n.sum(axis=1, keepdims=True)
-    kinds = (n > 0).sum(axis=1, keepdims=True)
-    mixed = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * kinds * low) / np.maximum(total, 1)
-    return np.where(total > 0, mixed, low).ravel()
-
-
-class Model:
-    """Log-likelihood ratio of each run: for seen runs their own, for others that of their context."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.codes = counts["code"].to_numpy(np.int64)
-        contexts = 1 << (SYMBOL_BITS * (ORDER - 1))
-        backoff = _shared_backoff(self.codes, ORDER - 1)[self.codes & (contexts - 1)]
-        before = self.codes >> SYMBOL_BITS
-        seen, unseen = [], []
-        for name in ("toxic", "ordinary"):
-            n = counts[name].to_numpy(np.float64)
-            total = np.bincount(before, n, contexts)
-            left = np.where(total > 0, DISCOUNT * np.bincount(before, n > 0, contexts) / np.maximum(total, 1), 1)
-            own = np.maximum(n - DISCOUNT, 0) / np.maximum(total[before], 1)
-            seen.append(np.log(own + left[before] * backoff))
-            unseen.append(np.log(left))
-        self.seen = (seen[0] - seen[1]).astype(np.float16)
-        self.unseen = (unseen[0] - unseen[1]).astype(np.float16)
-
-    def table(self) -> np.ndarray:
-        """The ratio of every possible run, 64 MB."""
-        out = np.repeat(self.unseen, 1 << SYMBOL_BITS)
-        out[self.codes] = self.seen
-        return out
-
-
-def passage_means(table: np.ndarray, text: str | None) -> list[float]:
-    """Mean ratio of the whole text, and of its worst passage of each length."""
-    data = (text or "").encode("utf-8", "surrogatepass") + b" "
-    total, worst, tail = 0.0, dict.fromkeys(PASSAGES, -np.inf), np.zeros(0)
-    for start in range(0, len(data), STEP_BYTES):
-        lead = max(0, start - ORDER + 1)
-        ratio = table[runs(data[lead : start + STEP_BYTES])[start - lead :]].astype(np.float64)
-        total += ratio.sum()
-        sums = np.concatenate(([0.0], np.cumsum(np.concatenate((tail, ratio)))))
-        for width in PASSAGES:
-            if len(sums) > width:
-                worst[width] = max(worst[width], (sums[width:] - sums[:-width]).max() / width)
-        tail = np.concatenate((tail, ratio))[-(max(PASSAGES) - 1) :]
-    return [total / len(data), *(total / w if worst[w] == -np.inf else worst[w] for w in PASSAGES)]
+def weighted_runs(texts: DataFrame) -> DataFrame:
+    """``run`` and ``weight`` of the runs that are surely more frequent in toxic rows of ``texts``."""
+    rows = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    toxic, ordinary = F.col("toxic") + 0.5, F.col("ordinary") + 0.5
+    odds = F.log(toxic / ordinary) - float(np.log((rows.get(1, 0) + 1) / (rows.get(0, 0) + 1)))
+    weight = odds - ERRORS * F.sqrt(1 / toxic + 1 / ordinary)
+    return stage(count_runs(texts).select("run", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT), "runs")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, calibration_rows: int = 20_000,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
 
-    ``labels`` has ``doc_id`` and ``toxic``. The character models learn from all labelled rows of
+    ``labels`` has ``doc_id`` and ``toxic``. The runs are counted in all labelled rows of
     two folds, and the regression from at most ``calibration_rows`` of a third one. Held-out rows
     teach neither. A null text counts as empty, and an empty text gets a score like any other.
     Without labels of both classes every score is the share of toxic labels, 0 if there are none.
@@ -139,28 +92,38 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, c
     known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != HELD_OUT)).select(
         F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic"))
     taught = known.where(fold("label_id") != CALIBRATION)
-    model = Model(count_runs(texts.join(taught, F.col("doc_id") == F.col("label_id")).select("text", "toxic")))
-    names = ["whole", *[f"worst_{w}" for w in PASSAGES]]
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = model.table()
+    weights = weighted_runs(texts.join(taught, F.col("doc_id") == F.col("label_id")).select("text", "toxic"))
+    remainders = weights.select(F.expr(f"cast(run & {FILTER_BITS - 1} as int)").alias("bit")).distinct().toPandas()["bit"]
+    wanted = np.zeros(FILTER_BITS, bool)
+    wanted[remainders.to_numpy(np.intp)] = True
+    packed = np.packbits(wanted)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted = np.unpackbits(packed).astype(bool)
         for block in chunks_of(1000)(batches):
-            means = pd.DataFrame([passage_means(table, t) for t in block["text"]], columns=names)
-            yield means.assign(doc_id=block["doc_id"].array)[["doc_id", *names]]
+            yield pd.DataFrame({
+                "row": block["row"], "doc_id": block["doc_id"].array, "runs": [runs(t, wanted) for t in block["text"]]})
 
     kind = dict(texts.dtypes)["doc_id"]
-    means = stage(texts.mapInPandas(measure, ", ".join([f"doc_id {kind}", *[f"{n} double" for n in names]])), "means")
+    found = stage(texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+        find, f"row long, doc_id {kind}, runs array<long>"), "text-runs")
+    small = weights.count() <= MAX_BROADCAST_RUNS
+    sums = found.select("row", F.explode("runs").alias("run")).join(F.broadcast(weights) if small else weights, "run").groupBy(
+        "row").agg(F.max("weight").alias("strongest"), F.log1p(F.sum("weight")).alias("total"))
+    names = ["strongest", "total"]
+    evidence = stage(found.select("row", "doc_id").join(sums, "row", "left").select(
+        "doc_id", *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names]), "evidence")
     sample = (
-        means.join(known.where(fold("label_id") == CALIBRATION), F.col("doc_id") == F.col("label_id"))
+        evidence.join(known.where(fold("label_id") == CALIBRATION), F.col("doc_id") == F.col("label_id"))
         .orderBy(F.xxhash64("doc_id")).limit(calibration_rows).select(*names, "toxic").toPandas()
     )
     if sample["toxic"].nunique() == 2:
-        weights, base = fit_logistic(sample[names].to_numpy(), sample["toxic"].to_numpy())
+        factors, base = fit_logistic(sample[names].to_numpy(), sample["toxic"].to_numpy())
         odds = F.lit(base)
-        for name, weight in zip(names, weights, strict=True):
-            odds = odds + F.lit(float(weight)) * F.col(name)
+        for name, factor in zip(names, factors, strict=True):
+            odds = odds + F.lit(float(factor)) * F.col(name)
         score = 1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(30.0)), F.lit(-30.0))))
     else:
         score = F.lit(float(sample["toxic"].mean()) if len(sample) else 0.0)
-    return means.select("doc_id", (fold("doc_id") == HELD_OUT).alias("held_out"), score.alias("score")).withColumn(
+    return evidence.select("doc_id", (fold("doc_id") == HELD_OUT).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))

@@ -246,8 +246,23 @@ def test_toxicity_of_held_out_rows(spark):
 
 
 def test_long_texts_score_like_short_ones(monkeypatch):
-    table = np.random.default_rng(0).normal(size=1 << 25).astype(np.float16)
-    text = "some words that go on " * 40
-    whole = toxicity.passage_means(table, text)
-    monkeypatch.setattr(toxicity, "STEP_BYTES", 10)
-    assert np.allclose(toxicity.passage_means(table, text), whole)
+    text = "some words that go on " * 40 + "and end"
+    whole = toxicity.runs(text)
+    monkeypatch.setattr(toxicity, "STEP_CHARS", 10)
+    assert np.array_equal(toxicity.runs(text), whole)
+
+
+@pytest.mark.parametrize(("letters", "expression"), [
+    ("абвгдежзиклмнопрст", "щюфыц"), ("abcdefghiklmnopqrst0123456789", "4877"), ("的一是不了人我在有他这中大来上国", "坏蛋")])
+def test_toxic_expressions_in_any_script(spark, letters, expression):
+    # Made-up words: toxic texts hold one expression more, which others hold in another order.
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(800):
+        words = ["".join(rng.choice(list(letters), 5)) for _ in range(60)]
+        words[20] = expression if i % 4 == 0 else expression[::-1]
+        rows.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    out = toxicity.score_toxicity(documents(spark, rows), labels).toPandas()
+    test = out[out.held_out]
+    assert (test.predicted == (test.doc_id % 4 == 0)).mean() > 0.98
