@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import decontaminate, exact_dedup, language, line_dedup, ngram_join, packing, sharding, toxicity
+from tablekit.llm import (
+    decontaminate,
+    exact_dedup,
+    language,
+    line_dedup,
+    ngram_join,
+    packing,
+    sharding,
+    toxicity,
+    whitening,
+)
 from tablekit.session import configure_session
 from tablekit.sources.tables import read_table
 
@@ -68,3 +78,10 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of text in training sequences of 8,192 characters."""
     configure_session(spark)
     return packing.pack_documents(read_table(spark, root, "documents")).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding."""
+    configure_session(spark)
+    placed = whitening.whiten(read_table(spark, root, "embeddings"))
+    return placed.withColumn("deviation", F.expr("try_cast(deviation as long)"))
