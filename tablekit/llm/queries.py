@@ -12,6 +12,7 @@ from tablekit.llm import (
     line_dedup,
     ngram_join,
     packing,
+    passages,
     sharding,
     toxicity,
     whitening,
@@ -85,3 +86,10 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     configure_session(spark)
     placed = whitening.whiten(read_table(spark, root, "embeddings"))
     return placed.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words inside repeated passages of 35 words or more, and a digest of the rest."""
+    configure_session(spark)
+    left = passages.cut_repeated_passages(read_table(spark, root, "documents"), size=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

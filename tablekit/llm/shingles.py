@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,6 +12,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = np.uint64(0xD1342543DE82EF95)
 #: Texts are hashed together up to about this many bytes, which bounds the memory of a step.
 BLOCK_BYTES = 1 << 20
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,6 +38,18 @@ def _word_hashes(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * powers[starts])
 
 
+def text_words(text: str | None) -> np.ndarray:
+    """The hash of each word of a text, upper and lower case apart, in steps of bounded memory."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    parts, start = [], 0
+    while start < len(data):
+        gap = _GAP.search(data, start + BLOCK_BYTES)
+        end = gap.start() if gap else len(data)
+        parts.append(_word_hashes(np.frombuffer(data, np.uint8, end - start, start))[1])
+        start = end
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
 def shingle_sets(texts: Sequence[str | None], size: int) -> Iterator[np.ndarray]:
     """For each text its distinct shingles of ``size`` words, in rising order of hash.
 
