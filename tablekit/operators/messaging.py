@@ -105,31 +105,38 @@ def decode_payloads(messages: DataFrame, keep_invalid: bool = True) -> DataFrame
 SLICE_SECONDS = 60
 
 
-def sequence_gaps(deduped: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Non-consecutive sequence steps per device: ``repeat``, ``gap`` (with the count of
-    missing numbers) and ``restart``.
-
-    Rows are ordered by ts, received_at, sequence. Each device's sequence is cut into
-    time slices of ``slice_seconds``, so a very active device is spread over many
-    tasks; slices are linked through one summary row each.
-    """
-    seqs = decode_payloads(deduped, keep_invalid=False).where(F.col("sequence").isNotNull()) \
-        .select("device", "ts", "received_at", "sequence")
-    time_slice = F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000))
-    stepped = with_previous(
-        seqs, "device", time_slice, ["ts", "received_at", "sequence"], ["sequence"]
-    ).where(F.col("prev_sequence").isNotNull())
-    prev, nxt = F.col("prev_sequence"), F.col("sequence")
+def label_steps(steps: DataFrame, key: str) -> DataFrame:
+    """Name the steps from ``prev_seq`` to ``next_seq`` that don't rise by one; others go."""
+    prev, nxt = F.col("prev_seq"), F.col("next_seq")
     # Wider than bigint, so that steps between its limits don't overflow.
     step = nxt.cast("decimal(20,0)") - prev.cast("decimal(20,0)")
     kind = F.when(step > 1, "gap").when(step == 0, "repeat").when(step < 0, "restart")
-    return stepped.select(
-        "device", kind.alias("kind"), prev.alias("prev_seq"), nxt.alias("next_seq"),
-        F.when(kind == "gap", step - 1).otherwise(F.lit(0)).try_cast("long").alias("missing"),
-        F.col("ts").alias("at"),
+    return steps.select(
+        key, kind.alias("kind"), "prev_seq", "next_seq",
+        F.when(kind == "gap", step - 1).otherwise(F.lit(0)).try_cast("long").alias("missing"), "at",
     ).where(F.col("kind").isNotNull())
 
 
+def sequence_steps(seqs: DataFrame, key: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """The steps of :func:`label_steps` between neighbouring rows (ts, received_at, sequence) of each ``key``.
+
+    Each key's sequence is cut into time slices of ``slice_seconds``, so a very active one is spread
+    over many tasks; slices are linked through one summary row each.
+    """
+    time_slice = F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000))
+    stepped = with_previous(seqs, key, time_slice, ["ts", "received_at", "sequence"], ["sequence"])
+    return label_steps(stepped.select(
+        key, F.col("prev_sequence").alias("prev_seq"), F.col("sequence").alias("next_seq"), F.col("ts").alias("at")), key)
+
+
+def sequence_gaps(deduped: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Non-consecutive sequence steps per device: ``repeat``, ``gap`` (with the count of
+    missing numbers) and ``restart``."""
+    seqs = decode_payloads(deduped, keep_invalid=False).where(F.col("sequence").isNotNull()) \
+        .select("device", "ts", "received_at", "sequence")
+    return sequence_steps(seqs, "device", slice_seconds)
+
+
 def latest_per_device(messages: DataFrame, n: int = 90, salts: int = 16) -> DataFrame:
     """Each device's ``n`` newest messages (ts, then received_at, descending), ranked
     from 1.

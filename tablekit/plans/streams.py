@@ -53,10 +53,10 @@ def subscribe_topic(spark: SparkSession, root: str, topic_filter: str = "test/+"
 
 
 def dedupe_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the message files, removing redeliveries with keyed streaming state."""
+    """Stream the message files into a store that holds each publish once, with its first arrival."""
     ws = job_dir(spark, "dedupe_deliveries", table_path(root, "device_messages"))
-    run_until_caught_up(msg_stream.run_dedupe(_messages(spark, root), f"{ws}/updates", f"{ws}/checkpoint"))
-    return msg_stream.current_rows(spark, f"{ws}/updates", messaging.ENVELOPE)
+    msg_stream.run_store(_messages(spark, root), f"{ws}/store", f"{ws}/checkpoint")
+    return msg_stream.stored_messages(spark, f"{ws}/store").select(*messaging.ENVELOPE)
 
 
 def device_message_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,14 @@ def device_message_ingest(spark: SparkSession, root: str) -> DataFrame:
     ws = job_dir(spark, "device_message_ingest", table_path(root, "device_messages"),
                  table_path(root, "registry_changes"))
     msg_stream.ingest(_messages(spark, root), _registry(spark, root), f"{ws}/store", f"{ws}/checkpoint")
-    return msg_stream.current_rows(spark, f"{ws}/store", msg_stream.INGEST_COLUMNS)
+    return msg_stream.stored_messages(spark, f"{ws}/store").select(*msg_stream.INGEST_COLUMNS)
+
+
+def sequence_gaps_live(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the message files into a report on lost messages that late arrivals correct."""
+    ws = job_dir(spark, "sequence_gaps_live", table_path(root, "device_messages"))
+    msg_stream.run_sequence_report(_messages(spark, root), ws, f"{ws}/checkpoint")
+    return msg_stream.current_sequence_report(spark, ws)
 
 
 def temperature_incremental(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,13 @@ redelivery removal and the day-partitioned message store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators import messaging
-from tablekit.sources.storage import write_once
+from tablekit.sources.partitions import merge_partitions, read_partitions, touched_partitions
 from tablekit.streaming.common import batch_name, run_until_caught_up
 
 MESSAGE_SCHEMA = "device string, topic string, payload string, ts timestamp, received_at timestamp"
@@ -30,62 +32,93 @@ def registered_stream(messages: DataFrame, registry: DataFrame) -> DataFrame:
     return messaging.registered_only(messages, registry)
 
 
-def deduped_updates(messages: DataFrame) -> DataFrame:
-    """Keyed streaming state: the first arrival of every publish. Emits, per batch, the
-    publishes whose first arrival is new or earlier than before."""
-    return messages.groupBy(*messaging.PUBLISH_KEY).agg(F.min("received_at").alias("received_at"))
+#: What the day store holds for each publish.
+STORED = ("device string, topic string, payload string, ts timestamp, received_at timestamp, day date, "
+          "message string, sequence bigint, msg string, valid boolean")
+INGEST_COLUMNS = ["device", "topic", "payload", "ts", "received_at", "day", "message", "sequence", "msg", "valid"]
+
+
+def first_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row per publish, the earliest arrival among the stored rows and the new ones."""
+    rest = [c for c in stored.columns if c not in messaging.PUBLISH_KEY]
+    both = stored.unionByName(arrived.select(*stored.columns))
+    return both.groupBy(*messaging.PUBLISH_KEY).agg(
+        F.min_by(F.struct(*rest), "received_at").alias("first")).select(*messaging.PUBLISH_KEY, "first.*")
 
 
-def write_updates(updates_dir: str, decode: bool = False):
-    """A ``foreachBatch`` writer storing each batch's updated rows under its batch id,
-    once. With ``decode`` the payload is decoded and rows are partitioned by day."""
+def store_messages(store: str, after: Callable[[SparkSession, str, list[str]], None] | None = None):
+    """A ``foreachBatch`` writer that keeps each publish once in ``store``, by day.
 
+    All arrivals of a publish have its ``ts``, so they fall on one day. A batch rewrites only the
+    days it touches, and no state is held between batches, however late a redelivery comes. Batches
+    are told apart by their ids, so a store belongs to one checkpoint. ``after`` is called with
+    the batch's name and days once they are stored.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*messaging.ENVELOPE)
-        partition = None
-        if decode:
-            rows = messaging.decode_payloads(rows.withColumn("day", F.to_date("ts")))
-            partition = ["day"]
-        write_once(rows, f"{updates_dir}/batch={batch_name(batch_id)}", partition_by=partition)
+        arrived = messaging.decode_payloads(batch.select(*messaging.ENVELOPE).withColumn("day", F.to_date("ts")))
+        days = touched_partitions(arrived, "day")
+        merge_partitions(arrived, store, batch_name(batch_id), "day", STORED, days, first_arrivals)
+        if after is not None and days:
+            after(batch.sparkSession, batch_name(batch_id), days)
 
     return write
 
 
-def run_dedupe(messages: DataFrame, updates_dir: str, checkpoint: str, decode: bool = False):
-    """Start the redelivery-removing stream; each batch's updates go to ``updates_dir``."""
-    return (
-        deduped_updates(messages).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_updates(updates_dir, decode))
-        .trigger(availableNow=True)
-        .start()
-    )
+def stored_messages(spark: SparkSession, store: str) -> DataFrame:
+    """Every publish in the store, once."""
+    return read_partitions(spark, store, "day", STORED)
 
 
-#: Every column that a batch may store; those that it doesn't are null.
-STORED = ("device string, topic string, payload string, ts timestamp, received_at timestamp, day date, "
-          "message string, sequence bigint, msg string, valid boolean")
+def run_store(messages: DataFrame, store: str, checkpoint: str, after=None) -> None:
+    """Bring the store up to date with the available input; a later call resumes from the checkpoint."""
+    run_until_caught_up(
+        messages.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(store_messages(store, after)).trigger(availableNow=True).start())
 
 
-def current_rows(spark: SparkSession, updates_dir: str, columns) -> DataFrame:
-    """The stored rows: for each publish, its earliest arrival over all batch updates."""
-    updates = spark.read.schema(f"{STORED}, batch string").parquet(updates_dir)
-    best = updates.groupBy(*messaging.PUBLISH_KEY).agg(
-        F.min_by(F.struct(*[c for c in columns if c not in messaging.PUBLISH_KEY]), "received_at").alias("_r")
-    )
-    return best.select(*messaging.PUBLISH_KEY, "_r.*").select(*columns)
+def ingest(messages: DataFrame, registry: DataFrame, store: str, checkpoint: str) -> None:
+    """Keep registered devices, drop redeliveries, decode payloads and store by day."""
+    run_store(registered_stream(messages, registry), store, checkpoint)
 
 
-INGEST_COLUMNS = ["device", "topic", "payload", "ts", "received_at", "day", "message", "sequence", "msg", "valid"]
+#: Steps between sequences inside one day, with each device's first and last sequence of the day.
+STEPS = "device string, kind string, prev_seq bigint, next_seq bigint, missing bigint, at timestamp, day date"
 
 
-def ingest(messages: DataFrame, registry: DataFrame, store: str, checkpoint: str) -> None:
-    """Keep registered devices, drop redeliveries, decode payloads and store by day.
+def _daily_steps(messages: DataFrame) -> DataFrame:
+    """The sequence report of every device and day by itself, and where its days begin and end."""
+    seqs = messages.where("valid and sequence is not null").select("device", "day", "ts", "received_at", "sequence")
+    inside = messaging.sequence_steps(seqs.withColumn("place", F.struct("device", "day")), "place").select(
+        "place.device", "kind", "prev_seq", "next_seq", "missing", "at", "place.day")
+    order = F.struct("ts", "received_at", "sequence")
+    ends = seqs.groupBy("device", "day").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    none = F.lit(None).cast("long")
+    return inside.unionAll(ends.select(
+        "device", F.lit("first"), none, F.col("first.sequence"), none, F.col("first.ts"), "day",
+    )).unionAll(ends.select("device", F.lit("last"), F.col("last.sequence"), none, none, F.col("last.ts"), "day"))
+
+
+def run_sequence_report(messages: DataFrame, store: str, checkpoint: str) -> None:
+    """Keep the messages and the report on their sequences up to date with the available input.
 
-    Runs until the available input is processed; a later call resumes from the
-    checkpoint.
+    A late message changes only its own day: the steps of that day are worked out again.
     """
-    run_until_caught_up(run_dedupe(registered_stream(messages, registry), store, checkpoint, decode=True))
+    def refresh(spark: SparkSession, name: str, days: list[str]) -> None:
+        rows = read_partitions(spark, f"{store}/messages", "day", STORED, days)
+        merge_partitions(_daily_steps(rows), f"{store}/steps", name, "day", STEPS, days, lambda stored, new: new)
+
+    run_store(messages, f"{store}/messages", checkpoint, refresh)
+
+
+def current_sequence_report(spark: SparkSession, store: str) -> DataFrame:
+    """The report as of the last batch: steps inside days, and those from one day to the next."""
+    steps = read_partitions(spark, f"{store}/steps", "day", STEPS)
+    ends = steps.where(F.col("kind").isin("first", "last")).groupBy("device", "day").agg(
+        F.max("next_seq").alias("next_seq"), F.max("prev_seq").alias("last_seq"),
+        F.min("at").alias("at"))
+    before = F.lag("last_seq").over(Window.partitionBy("device").orderBy("day"))
+    links = messaging.label_steps(ends.select("device", before.alias("prev_seq"), "next_seq", "at"), "device")
+    return steps.where(~F.col("kind").isin("first", "last")).drop("day").unionByName(links)
 
 
 def keep_latest(n: int, store: str):
