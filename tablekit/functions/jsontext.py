@@ -16,7 +16,8 @@ def ascii_json_string(text: Column) -> Column:
     ``\\uXXXX`` (surrogate pairs above the basic plane), quotes and backslashes escaped.
 
     The text is encoded as UTF-16 code units, so each unit is escaped on its own and
-    characters above the basic plane come out as their surrogate pair.
+    characters above the basic plane come out as their surrogate pair. Texts of plain printable
+    ASCII stay as they are.
     """
     units = F.regexp_extract_all(F.lower(F.hex(F.encode(text, "UTF-16BE"))), F.lit("([0-9a-f]{4})"), 1)
 
@@ -28,7 +29,8 @@ def ascii_json_string(text: Column) -> Column:
                 out = out.when(u == F.lit(unit), F.lit(esc))
         return out.when((code >= 0x20) & (code <= 0x7E), F.chr(code)).otherwise(F.concat(F.lit("\\u"), u))
 
-    return F.concat(F.lit('"'), F.array_join(F.transform(units, one), ""), F.lit('"'))
+    plain = text.rlike(r"^[ !#-\[\]-~]*\z")
+    return F.concat(F.lit('"'), F.when(plain, text).otherwise(F.array_join(F.transform(units, one), "")), F.lit('"'))
 
 
 def single_key_object(key: str, text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.jsontext import single_key_object
 from tablekit.functions.topics import matches_topic
 from tablekit.operators.ordered import with_previous
-from tablekit.sources.documents import is_object, parse_document, typed_field
+from tablekit.sources.documents import scan_documents
 
 ENVELOPE = ["device", "topic", "payload", "ts", "received_at"]
 # A publish is identified by these columns; a null payload equals a null payload.
@@ -28,13 +28,11 @@ def publish_messages(messages: DataFrame, topic: str = "relay") -> DataFrame:
     """Outgoing client messages for device texts: topic ``<topic>/<device>`` and payload
     ``{"msg": <text>}`` as the client writes it. Rows without a string ``message`` field
     in a JSON-object payload are skipped. Nothing is sent."""
-    doc = parse_document(F.col("payload"))
-    text = F.when(is_object(doc), typed_field(doc, "message", "string"))
-    rows = messages.select("device", "ts", text.alias("_text")).where(F.col("_text").isNotNull())
+    rows = scan_documents(messages, "payload", [("message", "string")], ["device", "ts"]).where("message is not null")
     return rows.select(
         "device",
         F.concat(F.lit(topic + "/"), F.col("device")).alias("topic"),
-        single_key_object("msg", F.col("_text")).alias("payload"),
+        single_key_object("msg", F.col("message")).alias("payload"),
         "ts",
     )
 
@@ -72,13 +70,9 @@ def registered_only(messages: DataFrame, registry: DataFrame) -> DataFrame:
 def subscribe_topic(messages: DataFrame, topic_filter: str) -> DataFrame:
     """Messages whose topic matches the filter, with ``message`` and ``sequence`` decoded
     (null when the payload does not decode)."""
-    doc = parse_document(F.col("payload"))
-    ok = is_object(doc)
-    return messages.where(matches_topic(F.col("topic"), topic_filter)).select(
-        "device", "topic", "ts", "received_at",
-        F.when(ok, typed_field(doc, "message", "string")).alias("message"),
-        F.when(ok, typed_field(doc, "sequence", "bigint")).alias("sequence"),
-    )
+    chosen = messages.where(matches_topic(F.col("topic"), topic_filter))
+    return scan_documents(chosen, "payload", PAYLOAD_SCHEMA[:2], ["device", "topic", "ts", "received_at"],
+                          keep_invalid=True).drop("valid")
 
 
 def dedupe_deliveries(messages: DataFrame) -> DataFrame:
@@ -91,13 +85,7 @@ def dedupe_deliveries(messages: DataFrame) -> DataFrame:
 def decode_payloads(messages: DataFrame, keep_invalid: bool = True) -> DataFrame:
     """Envelopes with ``message``, ``sequence`` and ``msg`` decoded and ``valid`` = the
     payload is a JSON object."""
-    doc = parse_document(F.col("payload"))
-    ok = is_object(doc)
-    out = messages.select(
-        *messages.columns,
-        *[F.when(ok, typed_field(doc, n, t)).alias(n) for n, t in PAYLOAD_SCHEMA],
-        ok.alias("valid"),
-    )
+    out = scan_documents(messages, "payload", PAYLOAD_SCHEMA, messages.columns, keep_invalid=True)
     return out if keep_invalid else out.where("valid")
 
 

@@ -7,6 +7,8 @@ column); an absent field, JSON null or another type gives null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,45 +21,53 @@ _KINDS = {
 }
 
 
-def parse_document(text: Column) -> Column:
-    """The JSON value of a text column as VARIANT; null when it is not valid JSON.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
 
-    The parser stops after the first value and ignores what follows. A text is one whole value
-    only if it also parses as the one element of an array and as the one field of an object.
-    """
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    whole = F.schema_of_variant(field).isNotNull() & F.try_variant_get(element, "$[1]", "variant").isNull()
-    return F.when(F.schema_of_variant(element).isNotNull() & whole, F.try_parse_json(text))
+
+def _typed(doc: Column, path: str, dtype: str) -> Column:
+    """The value at ``path`` when its JSON type fits ``dtype``, else null."""
+    kind = F.regexp_extract(F.schema_of_variant(F.try_variant_get(doc, path, "variant")), "^([A-Z]+)", 1)
+    return F.when(kind.isin(*_KINDS[dtype]), F.try_variant_get(doc, path, dtype))
 
 
-def is_object(doc: Column) -> Column:
-    """True when the document is a JSON object."""
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+def decode_document(text: Column, schema: list[tuple[str, str]]) -> Column:
+    """A struct of ``valid`` and the fields of ``schema``, ``[(field, type), ...]``.
+
+    ``valid`` is true when the text is one JSON object; otherwise all fields are null. The parser
+    stops after the first value and ignores what follows. So a text counts as one whole value only if
+    it parses both as the one element of an array and as the one field of an object. A text that
+    doesn't start like an object isn't parsed at all.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
 
+    def read(element: Column) -> Column:
+        valid = F.coalesce(
+            F.schema_of_variant(F.try_variant_get(element, "$[0]", "variant")).startswith("OBJECT")
+            & F.try_variant_get(element, "$[1]", "variant").isNull() & F.schema_of_variant(field).isNotNull(),
+            F.lit(False))
+        return _once(valid, lambda ok: F.struct(
+            ok.alias("valid"), *[F.when(ok, _typed(element, f"$[0]['{n}']", t)).alias(n) for n, t in schema]))
 
-def typed_field(doc: Column, name: str, dtype: str) -> Column:
-    """Top-level field ``name`` when its JSON type fits ``dtype``, else null."""
-    value = F.try_variant_get(doc, f"$['{name}']", "variant")
-    kind = F.regexp_extract(F.schema_of_variant(value), "^([A-Z]+)", 1)
-    fits = kind.isin(*_KINDS[dtype])
-    return F.when(fits, F.try_variant_get(doc, f"$['{name}']", dtype))
+    starts = F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    nothing = F.struct(F.lit(False).alias("valid"), *[F.lit(None).cast(t).alias(n) for n, t in schema])
+    return F.when(starts, _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), read)).otherwise(nothing)
 
 
 def scan_documents(df: DataFrame, column: str, schema: list[tuple[str, str]],
                    keep: list[str], keep_invalid: bool = False) -> DataFrame:
-    """Decode ``column`` under ``schema`` (``[(field, type), ...]``).
+    """Decode ``column`` under ``schema`` (``[(field, type), ...]``), after the columns ``keep``.
 
     Rows whose text is not a JSON object are dropped, or kept with null fields and
     ``valid = false`` when ``keep_invalid``.
     """
-    doc = parse_document(F.col(column))
-    parsed = df.select(*keep, doc.alias("_doc"))
-    valid = is_object(F.col("_doc"))
-    fields = [F.when(valid, typed_field(F.col("_doc"), n, t)).alias(n) for n, t in schema]
+    # Exploding an array of one keeps the optimizer from repeating the decoding for each use of it.
+    rows = df.select(*keep, F.explode(F.array(decode_document(F.col(column), schema))).alias("_doc"))
+    fields = [F.col("_doc")[n].alias(n) for n, _ in schema]
     if keep_invalid:
-        return parsed.select(*keep, *fields, valid.alias("valid"))
-    return parsed.where(valid).select(*keep, *fields)
+        return rows.select(*keep, *fields, F.col("_doc.valid").alias("valid"))
+    return rows.where("_doc.valid").select(*keep, *fields)
 
 
 def read_json_documents(spark, path: str, schema: str | None = None) -> DataFrame:
