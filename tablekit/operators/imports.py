@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import ASCII_SPACE
-from tablekit.operators.records import LEDGER, fresh_keys
+from tablekit.operators.records import LEDGER, fresh_keys, highest_key
 
 # Error names, in the order a row's errors are listed.
 ERROR_ORDER = ("id", "money", "type", "name", "duplicate_id")
@@ -92,18 +92,41 @@ def rejected_batches(imports: DataFrame) -> DataFrame:
     return checked_rows(imports).where(F.size("errors") > 0).select("batch_id", "row_no", "errors")
 
 
+def _accepted(imports: DataFrame) -> DataFrame:
+    """The rows of all batches without a bad row."""
+    rows = checked_rows(imports)
+    bad = rows.where(F.size("errors") > 0).select("batch_id").distinct()
+    return rows.join(bad, "batch_id", "left_anti")
+
+
+def clashing_ids(ledger: DataFrame, imports: DataFrame) -> DataFrame:
+    """New ids for records whose issued id an accepted import row names: ``(old_id, new_id)``.
+
+    ``ledger`` has the column ``issued``, which is true where the id was given out by an earlier
+    import. Such a record isn't the one that the file means, so it makes way. The new ids lie above
+    every id in the ledger and in the imports. Write the result once before using it.
+    """
+    named = _accepted(imports).where(F.col("_id").isNotNull()).select(F.col("_id").alias("old_id")).distinct()
+    moved = ledger.where("issued").select(F.col("id").alias("old_id")).join(named, "old_id", "left_semi")
+    return fresh_keys(moved, highest_key([ledger, named.withColumnRenamed("old_id", "id")]), "new_id")
+
+
+def renumber(ledger: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ledger with the ids of :func:`clashing_ids` replaced."""
+    moved = ledger.join(moves, ledger["id"] == moves["old_id"], "left")
+    return moved.withColumn("id", F.coalesce("new_id", "id")).select(*ledger.columns)
+
+
 def import_upsert(ledger: DataFrame, imports: DataFrame, now: dt.datetime) -> DataFrame:
     """The ledger after applying every batch in ascending batch order, whole batches with
     any bad row being skipped.
 
     Each accepted row upserts by id with ``create_date = now``; for an id written by
     several batches the last batch wins. Rows with an empty id are inserted under fresh
-    ids above every id in the ledger and in the imports.
+    ids above every id in the ledger and in the imports. If ``ledger`` has the column ``issued``,
+    so has the result, and it is true for these.
     """
-    rows = checked_rows(imports)
-    bad = rows.where(F.size("errors") > 0).select("batch_id").distinct()
-    accepted = rows.join(bad, "batch_id", "left_anti")
-    values = accepted.select(
+    values = _accepted(imports).select(
         "batch_id", "row_no", F.col("_id").alias("id"), "name",
         F.col("_money").alias("money"), F.col("_type").alias("type"), "_blank",
     )
@@ -112,11 +135,9 @@ def import_upsert(ledger: DataFrame, imports: DataFrame, now: dt.datetime) -> Da
         F.max_by(F.struct("name", "money", "type"), F.struct("batch_id", "row_no")).alias("_v")
     ).select("id", "_v.*")
     untouched = ledger.join(latest.select("id"), "id", "left_anti")
-    upserted = latest.select("id", "name", "money", "type", F.lit(now).alias("create_date"))
-    floor_row = ledger.select(F.max("id").alias("m")).unionByName(
-        keyed.select(F.max("id").alias("m"))
-    ).agg(F.max("m")).first()[0]
-    blanks = values.where(F.col("_blank")).select("name", "money", "type", F.lit(now).alias("create_date"))
-    inserted = fresh_keys(blanks, int(floor_row or 0)).select(*LEDGER.columns)
-    cols = list(LEDGER.columns)
+    saved = ["name", "money", "type", F.lit(now).alias("create_date")]
+    upserted = latest.select("id", *saved, F.lit(False).alias("issued"))
+    blanks = values.where(F.col("_blank")).select(*saved, F.lit(True).alias("issued"))
+    inserted = fresh_keys(blanks, highest_key([ledger, keyed]))
+    cols = [*LEDGER.columns, *(["issued"] if "issued" in ledger.columns else [])]
     return untouched.select(*cols).unionByName(upserted.select(*cols)).unionByName(inserted.select(*cols))

@@ -98,25 +98,31 @@ def import_upsert(spark: SparkSession, root: str, now: dt.datetime = NOW) -> Dat
     Snapshots live under the job folder, named by the highest batch id they include.
     A run starts from the latest snapshot and applies only later batches, so a run
     after a stop resumes at the first batch not yet applied, and a rerun with no new
-    batches changes nothing. Bad rows go to a rejection report per snapshot.
+    batches changes nothing. A changed ledger table starts anew from its own records. Bad
+    rows go to a rejection report per snapshot.
+
+    A later batch may name an id that an earlier one gave to a record without an id. Both
+    records stay: the earlier one gets another id, which ``renumbered`` lists per snapshot.
     """
-    ws = job_dir(spark, "import_upsert", table_path(root, "ledger"), table_path(root, "ledger_import"))
+    ws = job_dir(spark, "import_upsert", table_path(root, "ledger_import"), tables=[table_path(root, "ledger")])
     done = storage.snapshots(spark, f"{ws}/ledger")
     if done:
         base = spark.read.parquet(f"{ws}/ledger/snapshot={done[-1]}")
         applied = int(done[-1])
     else:
-        base, applied = _t(spark, root, "ledger").select(*records.LEDGER.columns), None
+        base, applied = _t(spark, root, "ledger").select(*records.LEDGER.columns, F.lit(False).alias("issued")), None
     pending = _t(spark, root, "ledger_import")
     if applied is not None:
         pending = pending.where(F.col("batch_id") > applied)
     last = pending.agg(F.max("batch_id")).first()[0]
     if last is None:
-        return base
+        return base.drop("issued")
     name = f"{last:020d}"
     storage.write_once(imports.rejected_batches(pending), f"{ws}/rejected/snapshot={name}")
+    moves = storage.write_snapshot(imports.clashing_ids(base, pending), f"{ws}/renumbered", name)
+    base = imports.renumber(base, spark.read.schema("old_id bigint, new_id bigint").parquet(moves))
     path = storage.write_snapshot(imports.import_upsert(base, pending, now), f"{ws}/ledger", name)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("issued")
 
 
 def validate_employees(spark: SparkSession, root: str) -> DataFrame:

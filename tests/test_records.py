@@ -191,6 +191,37 @@ def test_import_upsert_job_resumes_and_reruns_unchanged(spark, sf0001):
     assert len(ids) == len(set(ids))
 
 
+def _import_job(spark, root, ledger, rows):
+    """Write the tables (the ledger only if given) and run the job: name -> (id, money)."""
+    if ledger is not None:
+        ledger.write.mode("overwrite").parquet(f"{root}/ledger.parquet")
+    spark.createDataFrame(rows, IMPORT_SCHEMA).write.mode("overwrite").parquet(f"{root}/ledger_import.parquet")
+    found = jobs.import_upsert(spark, str(root)).collect()
+    assert len(found) == len({r.id for r in found})
+    return {r.name: (r.id, r.money) for r in found}
+
+
+def test_an_id_given_out_earlier_is_safe_from_later_batches(spark, tmp_path, ledger):
+    # Made-up import rows.
+    rows = [(1, 1, "", "first without id", "1", "0", "x"), (1, 2, "", "second without id", "2", "0", "x")]
+    before = _import_job(spark, tmp_path, ledger, rows)
+    taken = before["first without id"][0]
+    rows += [(2, 1, str(taken), "names that id", "3", "1", "x"), (2, 2, "", "third without id", "4", "0", "x")]
+    after = _import_job(spark, tmp_path, None, rows)
+    assert after["names that id"] == (taken, Decimal("3.00"))
+    assert after["first without id"][0] > taken and after["first without id"][1] == Decimal("1.00")
+    assert after["second without id"] == before["second without id"]
+    assert len(after) == len(before) + 2
+
+
+def test_a_changed_ledger_is_imported_into_anew(spark, tmp_path, ledger):
+    rows = [(1, 1, "1", "rent2", "101", "1", "x")]
+    assert "pay" in _import_job(spark, tmp_path, ledger, rows)
+    changed = ledger.withColumn("name", F.when(F.col("id") == 2, "renamed").otherwise(F.col("name")))
+    after = _import_job(spark, tmp_path, changed, rows)
+    assert set(after) == {"rent2", "renamed"}
+
+
 def test_export_round_trip_with_awkward_names(spark, tmp_path, ledger):
     # Made-up names holding separators, quotes, line breaks and padding.
     odd = spark.createDataFrame([
