@@ -1,5 +1,6 @@
 """Recommendation jobs against brute-force NumPy/pandas versions over the same ratings."""
 
+import random
 import numpy as np
 import pandas as pd
 import pytest
@@ -122,3 +123,24 @@ def test_hot_item_blocks_give_the_same_pairs(spark):
     key = lambda r: (r.user_a, r.user_b)
     assert sorted(map(tuple, blocked), key=repr) == sorted(map(tuple, plain), key=repr)
     assert len(plain) == 60 * 59 // 2
+
+
+@pytest.mark.parametrize("width", [1, 5, 64])
+def test_nearest_users_equal_the_best_of_all_pairs(spark, width):
+    draw = random.Random(width)
+    # Made up for the test: two popular items, many ties, and users with few or no equals.
+    rows = [(str(u), str(i), draw.choice([1.0, 2.0, 2.5]), 0) for u in range(60) for i in draw.sample(range(12), draw.randint(1, 4))]
+    rows += [(str(u), "popular", draw.choice([3.0, 4.0]), 0) for u in range(0, 60, 2)]
+    rows += [("odd", "popular", 0.0, 0), ("alone", "rare", 1.0, 0), ("", "popular", 3.0, 0)]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id string, rating double, rated_at long")
+    want = recommend.top_neighbors(recommend.user_similarity(ratings), 5)
+    got = recommend.nearest_users(ratings, 5, width)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_popular_items_add_few_candidates(spark):
+    rows = [(f"{u:03d}", "popular", float(u % 2)) for u in range(600)]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id string, rating double")
+    found = recommend.agreeing_candidates(ratings, 8)
+    assert found.count() == 600 * 8 < recommend.co_rated_pairs(ratings).count() / 30
+    assert {r.neighbor_id for r in found.where("user_id = '599'").collect()} == {f"{u:03d}" for u in range(1, 17, 2)}
