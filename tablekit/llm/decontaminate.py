@@ -60,10 +60,9 @@ def with_window_hashes(df: DataFrame, word_hashes: str, widths: list[int], out:
 def _hashed(df: DataFrame, text: Column, widths: list[int]) -> DataFrame:
     """Add ``_tk_n``, the number of words, and ``_tk_hashes``, those of all windows.
 
-    ``lower`` also folds letters beyond A to Z, so it can only add hits, which the comparison
-    of words removes.
+    Only A to Z are folded. ``lower`` would write a Greek sigma by what follows the word.
     """
-    df = df.withColumn("_tk_words", F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)))
+    df = df.withColumn("_tk_words", F.transform(words(ascii_lower(text)), lambda w: F.xxhash64(w)))
     return with_window_hashes(df.withColumn("_tk_n", F.size("_tk_words")), "_tk_words", widths, "_tk_hashes")
 
 

@@ -266,3 +266,10 @@ def test_toxic_expressions_in_any_script(spark, letters, expression):
     out = toxicity.score_toxicity(documents(spark, rows), labels).toPandas()
     test = out[out.held_out]
     assert (test.predicted == (test.doc_id % 4 == 0)).mean() > 0.98
+
+
+def test_greek_passages_are_found_whatever_follows_a_word(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒ ΓΔ"), (2, "ΟΔΟΣ ΑΒ")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "ΟΔΟΣ ΑΒ ΓΔ")], "item_id string, text string")
+    found = {r.doc_id: r.n_hit for r in decontaminate.mark_contamination(docs, items).collect()}
+    assert found == {1: 3, 2: 0}
