@@ -178,6 +178,29 @@ def delivery_fallback(attempts: DataFrame) -> DataFrame:
     )
 
 
+def delivery_outcomes(attempts: DataFrame) -> DataFrame:
+    """How each month's messages fared, by the channel they were first sent on.
+
+    The month is that of the first attempt. Each message counts once: ``first_ok``, ``rescued`` by a
+    fallback, ``lost`` with every fallback, or ``not_retried``. A message without a first attempt
+    isn't counted, and an attempt logged twice changes nothing.
+    """
+    failed = first_attempt_failed(F.col("channel"), F.col("errcode"))
+    first, second = F.col("attempt_no") == 1, F.col("attempt_no") == 2
+    fates = attempts.groupBy("message_id").agg(
+        F.min(F.when(first, F.struct("attempted_at", "attempt_id", "channel", failed.alias("failed")))).alias("first"),
+        F.count_if(second).alias("retries"), F.count_if(second & ~failed).alias("saved"),
+    ).where(F.col("first").isNotNull())
+    lost = F.col("first.failed")
+    counts = {
+        "messages": F.lit(True), "first_ok": ~lost, "rescued": lost & (F.col("saved") > 0),
+        "lost": lost & (F.col("retries") > 0) & (F.col("saved") == 0), "not_retried": lost & (F.col("retries") == 0),
+    }
+    return fates.groupBy(
+        F.trunc("first.attempted_at", "month").alias("month"), F.col("first.channel").alias("first_channel"),
+    ).agg(*[F.count_if(rule).alias(name) for name, rule in counts.items()])
+
+
 def device_activity(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """One health row per device seen in the messages: registration, kept messages,
     redeliveries, gaps, missing numbers, restarts, late arrivals and active period.

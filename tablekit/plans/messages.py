@@ -42,6 +42,11 @@ def delivery_fallback(spark: SparkSession, root: str) -> DataFrame:
     return messaging.delivery_fallback(_t(spark, root, "delivery_attempts"))
 
 
+def delivery_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per month and first channel that arrived at once, by fallback, or never."""
+    return messaging.delivery_outcomes(_t(spark, root, "delivery_attempts"))
+
+
 def sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     deduped = messaging.dedupe_deliveries(_t(spark, root, "device_messages"))
     return messaging.sequence_gaps(deduped)

@@ -13,6 +13,7 @@ from tablekit.operators import stats
 from tablekit.operators.readings import OK, parse_reading_lines, usable_readings
 from tablekit.session import configure_session, job_dir
 from tablekit.sources import landing
+from tablekit.sources.delimited import delimited_fields
 from tablekit.sources.storage import write_once, write_snapshot
 from tablekit.sources.tables import read_table, table_path
 
@@ -91,6 +92,12 @@ def report_from_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return publish_report(classified, job_dir(spark, "report_from_text_files", tables=[folder]))
 
 
+def fields_from_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the headerless text files under ``folder`` as area, type and value."""
+    configure_session(spark)
+    return delimited_fields(landing.scan_text_lines(spark, folder), [("area", "string"), ("type", "string"), ("value", "int")])
+
+
 def temperature_report_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     """The four-grain report of each measurement type."""
     readings = usable_readings(landed_lines(spark, root))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions.parsing import year_from_path
+from tablekit.functions.parsing import split_fields, strict_int32, year_from_path
 from tablekit.sources.landing import read_text_lines
 
 # A quote character that never occurs in the data turns quoting off.
@@ -29,6 +29,17 @@ def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",")
     )
 
 
+def delimited_fields(lines: DataFrame, schema: list[tuple[str, str]], sep: str = ",") -> DataFrame:
+    """The fields of column ``line`` by position, under ``schema``: ``[(name, "string" or "int"), ...]``.
+
+    There is no quoting and no header. A line never goes: missing fields and text that isn't wholly a
+    32-bit integer are null, an empty field of text is ``''``, and further fields are ignored.
+    """
+    parts = split_fields(F.col("line"), sep)
+    convert = {"string": lambda field: field, "int": strict_int32}
+    return lines.select(*[convert[kind](F.get(parts, F.lit(i))).alias(name) for i, (name, kind) in enumerate(schema)])
+
+
 def scan_files_with_year(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
     """One row per line of each landed file, tagged with ``year``: the first digit run of
     the file's base name (null when it has none)."""
