@@ -80,19 +80,21 @@ def weighted_runs(texts: DataFrame) -> DataFrame:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, calibration_rows: int = 20_000,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   taught_rows: int = 500_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
 
-    ``labels`` has ``doc_id`` and ``toxic``. The runs are counted in all labelled rows of
-    two folds, and the regression from at most ``calibration_rows`` of a third one. Held-out rows
+    ``labels`` has ``doc_id`` and ``toxic``. The runs are counted in at most ``taught_rows`` labelled
+    rows of two folds, and the regression from at most ``calibration_rows`` of a third one; a hash of
+    the id picks them. So only the ids of the labelled rows move, and never the texts. Held-out rows
     teach neither. A null text counts as empty, and an empty text gets a score like any other.
     Without labels of both classes every score is the share of toxic labels, 0 if there are none.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != HELD_OUT)).select(
         F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic"))
-    taught = known.where(fold("label_id") != CALIBRATION)
-    weights = weighted_runs(texts.join(taught, F.col("doc_id") == F.col("label_id")).select("text", "toxic"))
+    taught = stage(known.where(fold("label_id") != CALIBRATION).orderBy(F.xxhash64("label_id"), "toxic").limit(
+        taught_rows), "taught")
+    weights = weighted_runs(texts.join(F.broadcast(taught), F.col("doc_id") == F.col("label_id")).select("text", "toxic"))
     remainders = weights.select(F.expr(f"cast(run & {FILTER_BITS - 1} as int)").alias("bit")).distinct().toPandas()["bit"]
     wanted = np.zeros(FILTER_BITS, bool)
     wanted[remainders.to_numpy(np.intp)] = True
