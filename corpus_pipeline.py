@@ -65,10 +65,18 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return packing.pack_documents(docs)
 
 
+def _small_batches(function):
+    """Hand long texts to Python workers a thousand at a time: memory outside the heap follows the batches."""
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return function(spark, docs, root)
+    return run_stage
+
+
 STAGES = [
-    ("language", keep_known_language),
+    ("language", _small_batches(keep_known_language)),
     ("repeated lines", cut_repeated_lines),
-    ("near copies", keep_one_of_near_copies),
+    ("near copies", _small_batches(keep_one_of_near_copies)),
     ("benchmark leaks", drop_benchmark_leaks),
     ("packing", pack_sequences),
 ]
