@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablekit.llm.components import connected_components
 from tablekit.llm.folds import chunks_of
 from tablekit.llm.shingles import mix, shingle_sets
-from tablekit.llm.text import stage
+from tablekit.llm.text import release_shuffles, stage
 
 #: Shingle frequencies are counted in this many hash buckets, so the table of counts has a fixed size.
 FREQUENCY_BUCKETS = 1 << 18
@@ -127,6 +127,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
     left = few.select(F.col("doc_id").alias("a"), F.col("text").alias("l_text"))
     right = few.select(F.col("doc_id").alias("b"), F.col("text").alias("r_text"))
+    release_shuffles(pairs.sparkSession)
     return stage(pairs.join(left, "a").join(right, "b").mapInPandas(compare, "a long, b long"), "links")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import string
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.session import shared_dir
@@ -48,3 +49,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/tablekit/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps before a large one starts.
+
+    It does so once their plans are collected as garbage, which can take long on an idle driver.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
