@@ -1,10 +1,11 @@
 """Pack text pieces into training sequences of fixed length by constrained best fit.
 
-Sequences that are still open are kept in order of the room left in them. Each piece goes to
-the fullest one that it fits into and that accepts it: the search starts at the smallest
-sufficient room and goes on to the next until a sequence has no conflict. Every sequence
-carries bitmaps of the duplicate clusters and of the sources in it. It takes one piece of a
-cluster, so copies never meet, and a few of a source, so none fills a sequence alone.
+Sequences that are still open are kept in order of the room left in them, with bitmaps of the
+duplicate clusters and of the sources in them. Each piece goes to the fullest sequence that it
+fits into and that accepts it: the search starts at the smallest sufficient room and goes on to
+the next until a sequence has no conflict. A sequence takes one piece of a cluster, so copies
+never meet, and no more pieces of a source that has filled its share. Where no other source is
+left to fill the room, that limit ends, so sequences are full whatever the corpus holds.
 
 Pieces are dealt to groups of bounded size by a hash, and each group is packed by itself. A
 large source or cluster is therefore spread over all groups.
@@ -12,7 +13,7 @@ large source or cluster is therefore spread over all groups.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -26,42 +27,80 @@ from tablekit.llm.folds import chunks_of
 GROUP_CHARS = 8_000_000
 
 
+class OpenSequences:
+    """Sequences in order of the room left in them: a binary tree over all rooms up to ``capacity``.
+
+    Every node holds the bitmap of the sequences below it. One look at a node therefore tells
+    whether any of them is free of conflict, and a search passes over full branches at once.
+    """
+
+    def __init__(self, capacity: int):
+        self.first = 1 << capacity.bit_length()  # the leaf of room 0
+        self.nodes: dict[int, int] = defaultdict(int)
+
+    def toggle(self, room: int, sequence: int) -> None:
+        """Add the sequence with this room, or take it out."""
+        node, bit = self.first + room, 1 << sequence
+        while node:
+            self.nodes[node] ^= bit
+            node >>= 1
+
+    def tightest(self, length: int, conflicts: int) -> tuple[int, int] | None:
+        """Room and number of the fullest sequence with room for ``length`` that isn't in ``conflicts``."""
+        node, accepted = self.first + length, ~conflicts
+        while not self.nodes.get(node, 0) & accepted:
+            while node & 1:  # nothing larger below the parent
+                node >>= 1
+            if not node:
+                return None
+            node += 1
+        while node < self.first:
+            node *= 2
+            node += not self.nodes.get(node, 0) & accepted
+        found = self.nodes[node] & accepted
+        return node - self.first, (found & -found).bit_length() - 1
+
+
 def pack(lengths: Sequence[int], clusters: Sequence[int], sources: Sequence[object], capacity: int,
-         per_source: int) -> list[int]:
-    """The sequence number of each piece. Longer pieces are placed first."""
-    source_bits: dict[object, int] = {}
-    cluster_bits: dict[int, int] = {}
-    open_rooms: list[tuple[int, int]] = []  # (room, sequence), in order
-    clusters_in: list[int] = []
-    sources_in: list[list[int]] = []  # bitmap k: sources with more than k pieces
-    out = [0] * len(lengths)
-    for piece in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        length = lengths[piece]
-        cluster = 1 << cluster_bits.setdefault(clusters[piece], len(cluster_bits))
-        source = 1 << source_bits.setdefault(sources[piece], len(source_bits))
-        at = bisect_left(open_rooms, (length, -1))
-        while at < len(open_rooms):
-            target = open_rooms[at][1]
-            if not clusters_in[target] & cluster and not sources_in[target][-1] & source:
-                room = open_rooms.pop(at)[0]
-                break
-            at += 1
-        else:
-            target, room = len(clusters_in), capacity
-            clusters_in.append(0)
-            sources_in.append([0] * per_source)
-        clusters_in[target] |= cluster
-        for k, bitmap in enumerate(sources_in[target]):
-            if not bitmap & source:
-                sources_in[target][k] |= source
-                break
-        if room > length:
-            insort(open_rooms, (room - length, target))
-        out[piece] = target
+         source_share: float = 0.5) -> list[int]:
+    """The sequence number of each piece. Longer pieces are placed first.
+
+    A sequence that holds ``source_share`` of its capacity from one source takes no more of it.
+    Pieces that only this keeps out wait until all others are placed, and then go anywhere.
+    """
+    rooms = OpenSequences(capacity)
+    with_cluster: dict[int, int] = defaultdict(int)
+    with_enough: dict[object, int] = defaultdict(int)
+    held: Counter = Counter()
+    out, n_sequences = [0] * len(lengths), 0
+    pieces = sorted(range(len(lengths)), key=lambda i: -lengths[i])
+    for limited in (True, False):
+        waiting = []
+        for piece in pieces:
+            length, cluster, source = lengths[piece], clusters[piece], sources[piece]
+            copies = with_cluster[cluster]
+            found = rooms.tightest(length, copies | with_enough[source] if limited else copies)
+            if found:
+                room, target = found
+                rooms.toggle(room, target)
+            elif limited and rooms.tightest(length, copies):
+                waiting.append(piece)
+                continue
+            else:
+                room, target = capacity, n_sequences
+                n_sequences += 1
+            if room > length:
+                rooms.toggle(room - length, target)
+            with_cluster[cluster] |= 1 << target
+            held[source, target] += length
+            if held[source, target] >= source_share * capacity:
+                with_enough[source] |= 1 << target
+            out[piece] = target
+        pieces = waiting
     return out
 
 
-def pack_documents(docs: DataFrame, capacity: int = 8192, per_source: int = 4, cluster: Column | None = None,
+def pack_documents(docs: DataFrame, capacity: int = 8192, source_share: float = 0.5, cluster: Column | None = None,
                    doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """One row per piece of text with its place in a sequence of ``capacity`` characters.
 
@@ -70,7 +109,8 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, per_source: int = 4, c
     A text longer than ``capacity`` is cut into full pieces and a rest, and the pieces of a
     document in order give back its text. ``cluster`` names groups of duplicates; without it
     texts that are equal but for white space are one. Empty and null texts take no room and
-    give no row. A null source is a source of its own. Repeated rows are packed as copies.
+    give no row. A null source is a source of its own, and ``source_share`` is the part of a
+    sequence that one source may fill while others are left. Repeated rows are packed as copies.
     """
     cluster = F.xxhash64(squeezed(text)) if cluster is None else cluster
     rows = docs.where(F.char_length(text) > 0).select(
@@ -100,7 +140,7 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, per_source: int = 4, c
         group = group.sort_values(["doc_id", "piece", "text"], ignore_index=True)
         group["length"] = group["text"].str.len()
         sources = group["source"].where(group["source"].notna(), None)
-        numbers = pack(group["length"].tolist(), group["cluster"].tolist(), sources.tolist(), capacity, per_source)
+        numbers = pack(group["length"].tolist(), group["cluster"].tolist(), sources.tolist(), capacity, source_share)
         group["sequence_id"] = [(int(key[0]) << 32) + n for n in numbers]
         placed = group.groupby("sequence_id")
         group["position"] = placed.cumcount()

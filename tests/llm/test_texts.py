@@ -112,15 +112,58 @@ def test_chat_layouts_round_trip(spark):
 
 def test_packing_takes_the_tightest_sequence_without_conflict():
     # 60 leaves 40 and 70 leaves 30; 30 fits both, but its copy lies in the tighter one.
-    assert packing.pack([70, 60, 30], [1, 2, 1], ["a", "b", "c"], 100, 2) == [0, 1, 1]
-    assert packing.pack([70, 60, 30], [1, 2, 3], ["a", "b", "c"], 100, 2) == [0, 1, 0]
-    assert packing.pack([10] * 5, [1, 2, 3, 4, 5], ["a"] * 5, 100, 2) == [0, 0, 1, 1, 2]
+    assert packing.pack([70, 60, 30], [1, 2, 1], ["a", "b", "c"], 100) == [0, 1, 1]
+    assert packing.pack([70, 60, 30], [1, 2, 3], ["a", "b", "c"], 100) == [0, 1, 0]
+    # The tighter sequence has enough of the source; without other room the limit ends.
+    assert packing.pack([70, 60, 30], [1, 2, 3], ["a", "b", "a"], 100) == [0, 1, 1]
+    assert packing.pack([70, 30], [1, 2], ["a", "a"], 100) == [0, 0]
+    assert packing.pack([10] * 5, [1, 2, 3, 4, 5], ["a"] * 5, 100) == [0] * 5
+    assert packing.pack([10] * 3, [1, 1, 1], ["a"] * 3, 100) == [0, 1, 2]
+    assert packing.pack([], [], [], 100) == []
+
+
+def packed_by_scan(lengths, clusters, sources, capacity, share):
+    """The same rule by looking at every sequence for every piece."""
+    sequences, out = [], {}
+    def room(s): return capacity - sum(lengths[i] for i in s)
+    def copies(s, i): return any(clusters[j] == clusters[i] for j in s)
+    def enough(s, i): return sum(lengths[j] for j in s if sources[j] == sources[i]) >= share * capacity
+    pieces = sorted(range(len(lengths)), key=lambda i: -lengths[i])
+    for limited in (True, False):
+        waiting = []
+        for i in pieces:
+            fits = [n for n, s in enumerate(sequences) if room(s) >= lengths[i] and not copies(s, i)]
+            free = [n for n in fits if not (limited and enough(sequences[n], i))]
+            if fits and not free:
+                waiting.append(i)
+                continue
+            if not free:
+                sequences.append([])
+                free = [len(sequences) - 1]
+            out[i] = min(free, key=lambda n: (room(sequences[n]), n))
+            sequences[out[i]].append(i)
+        pieces = waiting
+    return [out[i] for i in range(len(lengths))]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_packing_equals_a_full_scan(seed):
+    rng = np.random.default_rng(seed)
+    n, capacity = int(rng.integers(1, 150)), int(rng.integers(1, 130))
+    lengths = rng.integers(1, capacity + 1, n).tolist()
+    clusters, sources = rng.integers(0, 60, n).tolist(), rng.integers(0, 1 + seed % 5, n).tolist()
+    assert packing.pack(lengths, clusters, sources, capacity, 0.4) == packed_by_scan(lengths, clusters, sources, capacity, 0.4)
+
+
+def test_many_short_texts_of_one_source_fill_their_sequences():
+    numbers = packing.pack([100] * 80_000, range(80_000), ["a"] * 80_000, 8192)
+    assert 80_000 * 100 / (8192 * (max(numbers) + 1)) > 0.95
 
 
 def test_packed_documents_keep_their_text(spark):
     rows = [(i, f"text {i} " * (i % 40 + 1)) for i in range(300)] + [(900, "x" * 5000), (901, ""), (902, None)]
     rows += [(1000 + i, "the same copy") for i in range(50)] + [(1000, "the same copy")]
-    out = packing.pack_documents(documents(spark, rows), capacity=500, per_source=60).toPandas()
+    out = packing.pack_documents(documents(spark, rows), capacity=500).toPandas()
     assert out.groupby("sequence_id")["length"].sum().max() <= 500
     back = out.sort_values("piece").groupby("doc_id")["text"].sum()
     assert all(back[i] == text for i, text in rows if text and i != 1000)
