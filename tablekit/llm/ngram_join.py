@@ -148,9 +148,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     sets = stage(rows.join(nodes, ["doc_id", *name], "left_semi").dropDuplicates(["doc_id", *name]), "sets")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
-    tokens = sets.select("doc_id", F.posexplode_outer("prefix").alias("pos", "token"))
-    hubs = tokens.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = stage(tokens.join(hubs.where("hub <> last").select("token", "hub"), "token"), "shared-tokens")
+    # One exchange of the prefix shingles serves both the hubs and the join with them. It is reused only
+    # if both read the same columns, so the hubs look at the position too.
+    tokens = sets.select("doc_id", F.posexplode_outer("prefix").alias("pos", "token")).repartition("token")
+    hubs = tokens.groupBy("token").agg(
+        F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"), F.min("pos").alias("pos"))
+    hubs = hubs.where("hub <> last and pos >= 0").select("token", "hub")
+    shared = stage(tokens.join(hubs, "token"), "shared-tokens")
     star = shared.where("doc_id <> hub").select(F.col("hub").alias("l_doc_id"), F.col("doc_id").alias("r_doc_id")).distinct()
     for side in ("l", "r"):
         star = star.join(_side(sets, side, "doc_id", "n", "ranges", *PARITY), f"{side}_doc_id")
