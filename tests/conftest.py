@@ -11,6 +11,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tablekit-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
