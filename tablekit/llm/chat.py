@@ -1,6 +1,6 @@
 """Turn chat records of different layouts into one text format with a loss mask.
 
-A record's nested field names are hashed to a fingerprint. The fingerprint selects a mapping
+The nested field paths of a record are hashed to a fingerprint. The fingerprint selects a mapping
 that says where the turns are. Turns are written as
 
     <|im_start|>role
@@ -25,9 +25,9 @@ TURNS = "array<struct<role string, text string>>"
 class Layout:
     """Where a layout keeps its turns.
 
-    ``fields`` name the field paths, in the order of names, with an array as ``name[...]``.
-    ``optional`` top-level fields may be missing. ``turns`` is SQL over the variant column
-    ``record`` that gives roles and texts; turns without a text are left out if ``skip_null``.
+    ``fields`` are the field paths of a record; ``[].role`` is a field of the objects in its list.
+    Those in ``optional`` may be missing. ``turns`` is SQL that gives roles and texts, over the map
+    ``fields`` and the array of maps ``items``. Turns without a text are left out if ``skip_null``.
     """
 
     name: str
@@ -38,7 +38,7 @@ class Layout:
 
     def signatures(self) -> list[str]:
         return [
-            "{" + ", ".join(f for f in self.fields if f not in missing) + "}"
+            ",".join(sorted({*self.fields} - {*missing}))
             for n in range(len(self.optional) + 1)
             for missing in combinations(self.optional, n)
         ]
@@ -46,8 +46,7 @@ class Layout:
 
 def _fields_as_turns(**roles: str) -> str:
     """One turn from each named field, in order."""
-    parts = [f"named_struct('role', '{role}', 'text', variant_get(record, '$.{field}', 'string'))"
-             for field, role in roles.items()]
+    parts = [f"named_struct('role', '{role}', 'text', fields['{field}'])" for field, role in roles.items()]
     return f"array({', '.join(parts)})"
 
 
@@ -55,48 +54,56 @@ LAYOUTS = (
     Layout("prompt", ("prompt", "response", "system"),
            _fields_as_turns(system="system", prompt="user", response="assistant"), ("system",)),
     Layout("instruction", ("input", "instruction", "output"),
-           "array(named_struct('role', 'user', 'text', concat_ws('\\n\\n', "
-           "variant_get(record, '$.instruction', 'string'), nullif(variant_get(record, '$.input', 'string'), ''))), "
-           "named_struct('role', 'assistant', 'text', variant_get(record, '$.output', 'string')))", ("input",)),
-    Layout("messages", ("messages[{content, role}]",),
-           "transform(variant_get(record, '$.messages', 'array<struct<role string, content string>>'), "
-           "m -> named_struct('role', m.role, 'text', m.content))", skip_null=False),
-    Layout("conversations", ("conversations[{from, value}]",),
-           "transform(variant_get(record, '$.conversations', 'array<struct<`from` string, value string>>'), "
-           "m -> named_struct('role', coalesce(element_at(map('human', 'user', 'gpt', 'assistant'), m.`from`), m.`from`), "
-           "'text', m.value))", skip_null=False),
+           "array(named_struct('role', 'user', 'text', concat_ws('\\n\\n', fields['instruction'], nullif(fields['input'], ''))), "
+           "named_struct('role', 'assistant', 'text', fields['output']))", ("input",)),
+    Layout("messages", ("messages", "[].content", "[].role"),
+           "transform(items, m -> named_struct('role', m['role'], 'text', m['content']))",
+           ("[].content", "[].role"), skip_null=False),
+    Layout("conversations", ("conversations", "[].from", "[].value"),
+           "transform(items, m -> named_struct('role', "
+           "coalesce(element_at(map('human', 'user', 'gpt', 'assistant'), m['from']), m['from']), 'text', m['value']))",
+           ("[].from", "[].value"), skip_null=False),
 )
+#: Fields of a record that hold its list of turns.
+LISTS = ("messages", "conversations")
+#: One text may be as long as a string can be.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
-def signature(record: Column) -> Column:
-    """The nested field names of a variant, without the types of their values."""
-    kinds = F.schema_of_variant(record)
-    nested = F.regexp_replace(F.regexp_replace(kinds, r": ARRAY<", "["), "OBJECT<", "{")
-    # What is left of types: a scalar after its field, and one closing sign for each opening one.
-    plain = F.regexp_replace(nested, r": [A-Z]+(\(\d+, ?\d+\))?", "")
-    return F.regexp_replace(F.regexp_replace(plain, r">>>$", "}]}"), r">$", "}")
+def signature(fields: str, items: str, known: set[str]) -> Column:
+    """Those field paths of a record that are ``known``, in order. Other fields don't matter."""
+    nested = F.transform(F.flatten(F.transform(items, F.map_keys)), lambda k: F.concat(F.lit("[]."), k))
+    paths = F.concat(F.map_keys(fields), F.coalesce(nested, F.array().cast("array<string>")))
+    return F.array_join(F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, sorted(known))))), ",")
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with ``layout`` and ``turns`` in place of the JSON text in column ``record``.
 
-    A record that isn't JSON, or whose fields no layout names, gets null in both. A null text
-    counts as empty, and a field that holds null gives no turn in the layouts of single fields.
+    Fields that no layout uses are ignored. A record that isn't JSON, or whose other fields
+    match no layout, gets null in both. An empty list has no turns. A null text counts as empty,
+    and a field that holds null gives no turn in the layouts of single fields.
     """
-    rest = [c for c in records.columns if c not in (record, "layout", "turns")]
-    parsed = records.select(*rest, F.try_parse_json(record).alias("record"))
-    hashed = parsed.withColumn("_tk_fingerprint", F.xxhash64(signature(F.col("record"))))
-    layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
+    rest = [c for c in records.columns if c not in (record, "layout", "turns", "fields", "items")]
+    kept = [F.col(c).alias(f"_tk_{i}") for i, c in enumerate(rest)]
+    parsed = records.select(*kept, F.from_json(record, "map<string,string>", ANY_LENGTH).alias("fields"))
+    listed = parsed.withColumn("items", F.from_json(
+        F.coalesce(*[F.col("fields")[name] for name in LISTS]), "array<map<string,string>>", ANY_LENGTH))
+    known = {path for entry in layouts for path in entry.fields}
+    hashed = listed.withColumn("fingerprint", F.xxhash64(signature("fields", "items", known)))
+    turns, layout = F.lit(None).cast(TURNS), F.lit(None).cast("string")
     for entry in layouts:
-        known = F.col("_tk_fingerprint").isin([F.xxhash64(F.lit(s)) for s in entry.signatures()])
+        matches = F.col("fingerprint").isin([F.xxhash64(F.lit(s)) for s in entry.signatures()])
         found = F.expr(entry.turns).cast(TURNS)
         if entry.skip_null:
             found = F.filter(found, lambda t: t["text"].isNotNull())
-        layout = F.when(known, F.lit(entry.name)).otherwise(layout)
-        turns = F.when(known, found).otherwise(turns)
+        layout = F.when(matches, F.lit(entry.name)).otherwise(layout)
+        turns = F.when(matches, found).otherwise(turns)
     filled = F.transform(turns, lambda t: F.struct(
         F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
-    return hashed.select(*rest, layout.alias("layout"), filled.alias("turns"))
+    named = hashed.select("*", layout.alias("layout"), filled.alias("turns"))
+    return named.select(*[F.col(f"_tk_{i}").alias(c) for i, c in enumerate(rest)],
+                        F.when(F.col("turns").isNotNull(), F.col("layout")).alias("layout"), "turns")
 
 
 def escape(text: Column) -> Column:

@@ -88,6 +88,9 @@ RECORDS = [
     ('{"messages": [{"role": "a b\\n<|", "content": "|>"}]}', "messages", [("a b\n<|", "|>")]),
     ('{"conversations": [{"from": "human", "value": "h"}, {"from": "gpt", "value": "g"}]}',
      "conversations", [("user", "h"), ("assistant", "g")]),
+    ('{"id": 7, "conversations": [{"from": "human", "value": "h", "at": {"x": [1]}}], "tags": ["t"]}',
+     "conversations", [("user", "h")]),
+    ('{"messages": []}', "messages", []), ('{"messages": "no list"}', None, None),
     ('{"unknown": 1}', None, None), ("not json", None, None), (None, None, None),
 ]
 
@@ -108,6 +111,14 @@ def test_chat_layouts_round_trip(spark):
     assert chat.format_conversations(rows.limit(0)).collect() == []
 
 
+def test_very_long_turns_are_formatted(spark):
+    size = 140_000_000
+    record = F.concat(F.lit('{"prompt": "p", "response": "'), F.repeat(F.lit("x"), F.col("id").cast("int") + size), F.lit('"}'))
+    made = spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))
+    row = chat.canonical_turns(made).select("layout", F.length(F.col("turns")[1]["text"]).alias("n")).first()
+    assert (row.layout, row.n) == ("prompt", size)
+
+
 # --- packing
 
 def test_packing_takes_the_tightest_sequence_without_conflict():
