@@ -84,12 +84,23 @@ def report_from_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship report, run from the text files under ``folder``.
 
     Files are read in parts, however large they are. The outputs are those of the report over
-    a lines table, and the quarantine also keeps the text of each unusable line.
+    a lines table. ``quarantine`` also holds the unusable lines with file, line number, status and text.
     """
     configure_session(spark)
-    lines = landing.scan_text_lines(spark, folder).withColumn("text", F.col("line"))
+    ws = job_dir(spark, "text_file_report", tables=[folder])
+    lines = landing.scan_placed_lines(spark, folder).withColumn("text", F.col("line"))
     classified = parse_reading_lines(lines).withColumn("text", F.when(F.col("status") != OK, F.col("text")))
-    return publish_report(classified, job_dir(spark, "report_from_text_files", tables=[folder]))
+    report = publish_report(classified, ws)
+    written = spark.read.schema(classified.schema).parquet(f"{ws}/classified")
+    unusable = written.where(F.col("status") != OK).select("path", "part_start", "place", "status", "text")
+    write_once(landing.number_lines(unusable, written).select("path", "line_no", "status", "text"), f"{ws}/quarantine")
+    return report
+
+
+def text_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable lines of the text files under ``folder``: path, line number, status and text."""
+    report_from_text_files(spark, folder)
+    return spark.read.parquet(f"{job_dir(spark, 'text_file_report', tables=[folder])}/quarantine")
 
 
 def fields_from_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ Landed files arrive as line rows ``(path, line_no, line)``, as produced by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import base_name
@@ -46,6 +46,33 @@ def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_decoded(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
 
 
+def scan_placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of ``scan_text_lines`` with their place: ``(path, part_start, place, line)``.
+
+    ``part_start`` is the byte at which the part of the file begins that held the line, and
+    ``place`` rises from line to line within it. ``number_lines`` makes line numbers of them.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return files.select(
+        _decoded(F.col("_metadata.file_path")).alias("path"), F.col("_metadata.file_block_start").alias("part_start"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+
+
+def number_lines(wanted: DataFrame, placed: DataFrame) -> DataFrame:
+    """``wanted`` with ``line_no``, counted from 1 in each file, in place of ``part_start`` and ``place``.
+
+    ``placed`` holds the places of all lines. They should come from a written table, so that both
+    see the same ones. Only the number of lines in each part is summed up, and only wanted lines are joined
+    with it: no file has to be read in order, or by one task.
+    """
+    parts = placed.groupBy("path", "part_start").agg(F.count("place").alias("_n"), F.min("place").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("part_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return wanted.join(before, ["path", "part_start"]).withColumn(
+        "line_no", F.col("_before") + F.col("place") - F.col("_first") + 1
+    ).drop("part_start", "place", "_before", "_first")
+
+
 def _decoded(path: Column) -> Column:
     """A file's path as it was named; a plus sign stands for itself in a path."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tablekit.functions.timezones import convert_zone
 from tablekit.operators import messaging, records, stats
 from tablekit.operators.readings import parse_readings
-from tablekit.sources import delimited, documents, exports
+from tablekit.plans import temperature
+from tablekit.sources import delimited, documents, exports, landing
 from tablekit.streaming import messages as msg_stream
 from tablekit.streaming.common import configure_streaming, file_stream, run_until_caught_up
 
@@ -132,3 +134,40 @@ def test_write_once_keeps_the_first_table_and_never_nests(spark, tmp_path):
     assert write_tables_once({"a": spark.range(1), "b": spark.range(2)}, str(tmp_path / "pair"))
     assert not write_tables_once({"a": spark.range(3)}, str(tmp_path / "pair"))
     assert spark.read.parquet(str(tmp_path / "pair" / "b")).count() == 2
+
+
+def test_lines_are_numbered_however_files_are_divided(spark, tmp_path):
+    # Made-up files with all kinds of line ends, empty lines and lines longer than a part. Empty lines
+    # follow a line feed, since one after a lone carriage return would belong to the same line end.
+    rng = random.Random(4)
+    want = {}
+    for name in ("a 1880.txt", "b+1881.txt"):
+        lines = [f"{rng.choice(['a,T,', 'bad', 'x' * 700, 'é,T,'])}{i}" for i in range(400)]
+        lines[5:9] = [""] * 4
+        ends = ["\n" if 4 <= i < 9 else rng.choice(["\n", "\r\n", "\r"]) for i in range(400)]
+        (tmp_path / name).write_bytes("".join(map("".join, zip(lines, ends, strict=True))).encode())
+        want |= {(name, i): line for i, line in enumerate(lines, 1)}
+    (tmp_path / "empty.txt").write_text("")
+    for size in ("256", "4096", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        try:
+            placed = landing.scan_placed_lines(spark, str(tmp_path))
+            found = landing.number_lines(placed, placed).collect()
+            parts = placed.select("path", "part_start").distinct().count()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert parts > 20 if size == "256" else parts >= 2
+        assert len(found) == len(want)
+        assert {(r.path.split("/")[-1], r.line_no): r.line for r in found} == want
+
+
+def test_quarantine_of_text_files_names_line_numbers(spark, tmp_path):
+    # Made up for the test: good lines around unusable ones.
+    (tmp_path / "1880.txt").write_text("a,T,1\nbad\n\na,T,x\na,T,2\n")
+    (tmp_path / "none.txt").write_text("a,T,1\n")
+    found = temperature.text_file_quarantine(spark, str(tmp_path)).collect()
+    assert sorted((r.path.split("/")[-1], r.line_no, r.status, r.text) for r in found) == [
+        ("1880.txt", 2, "field_count", "bad"), ("1880.txt", 3, "field_count", ""),
+        ("1880.txt", 4, "bad_value", "a,T,x"), ("none.txt", 1, "no_year", "a,T,1")]
