@@ -143,6 +143,33 @@ def revert_as_of(changes: DataFrame, as_of: dt.datetime, fields=EMPLOYEE_FIELDS,
     )
 
 
+def states_at(changes: DataFrame, asked: DataFrame, fields=EMPLOYEE_FIELDS, key: str = "id", at: str = "at",
+              span: str = "month") -> DataFrame:
+    """Records as they stood at many instants: ``revert_as_of`` for each row ``(key, at)`` of ``asked``.
+
+    Repeated questions are answered once; those with a null, or about a record that was deleted
+    or not there yet, give no row. Versions and questions meet by record and calendar ``span``, and
+    each span opens with the last version of the spans before it. So even the whole history of one
+    record is spread over many tasks, and a task sorts the versions of one span at most.
+    """
+    version = F.struct("ts", "revision_id", "deleted", *fields)
+    rows = changes.select(F.col(key).alias("_key"), F.col("ts").alias("_at"), version.alias("_version")).unionByName(
+        asked.select(F.col(key).alias("_key"), F.col(at).alias("_at")).distinct(), allowMissingColumns=True)
+    rows = rows.where("_key is not null and _at is not null").withColumn("_span", F.date_trunc(span, "_at"))
+
+    before = Window.partitionBy("_key").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    opening = rows.groupBy("_key", "_span").agg(F.max("_version").alias("_last")).select(
+        "_key", "_span", F.max("_last").over(before).alias("_opening"))
+    # Versions come before questions of the same instant.
+    so_far = Window.partitionBy("_key", "_span").orderBy("_at", F.col("_version").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    answered = rows.withColumn("_latest", F.max("_version").over(so_far)).where("_version is null")
+    found = answered.join(opening, ["_key", "_span"]).select(
+        F.col("_key").alias(key), F.col("_at").alias(at), F.coalesce("_latest", "_opening").alias("_state"))
+    return found.where("not _state.deleted").select(
+        key, at, "_state.revision_id", F.col("_state.ts").alias("version_ts"), *[f"_state.{f}" for f in fields])
+
+
 def recover_deleted(changes: DataFrame, current: DataFrame, fields=EMPLOYEE_FIELDS,
                     key: str = "id") -> DataFrame:
     """Records whose latest version is a deletion and that are absent from the current

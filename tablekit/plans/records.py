@@ -305,6 +305,17 @@ def revert_as_of(spark: SparkSession, root: str, as_of: dt.datetime = REVERT_AS_
     return history.revert_as_of(_t(spark, root, "employee_revisions"), as_of)
 
 
+def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Employees on record in each department at the start of every month (UTC), from the version history."""
+    changes = _t(spark, root, "employee_revisions")
+    month = lambda ts: F.date_trunc("month", ts)
+    end = changes.agg(F.max("ts")).first()[0]
+    asked = changes.groupBy("id").agg(F.min("ts").alias("first")).select("id", F.explode(F.sequence(
+        month("first"), month(F.lit(end).cast("timestamp")), F.expr("interval 1 month"))).alias("month"))
+    states = history.states_at(changes, asked, ["department_id"], at="month")
+    return states.groupBy("month", "department_id").agg(F.count(F.lit(1)).alias("employees"))
+
+
 def recover_deleted(spark: SparkSession, root: str) -> DataFrame:
     return history.recover_deleted(_t(spark, root, "employee_revisions"), _t(spark, root, "employee"))
 

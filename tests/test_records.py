@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tablekit.functions import codes
@@ -253,6 +254,23 @@ def test_history_against_pandas(spark, sf0001):
     assert (hist.groupby("id").version.max() == hist.groupby("id").versions.max()).all()
 
 
+def test_states_at_many_instants_equal_single_reverts(spark, odd):
+    revs = spark.read.parquet(f"{odd}/employee_revisions.parquet")
+    seen = [r.ts for r in revs.select("ts").distinct().orderBy("ts").collect()]
+    second = dt.timedelta(seconds=1)
+    instants = [seen[0] - second, seen[0], seen[len(seen) // 2], seen[len(seen) // 2] - second, seen[-1] + 900 * 86400 * second]
+    ids = revs.select("id").distinct()
+    asked = ids.select("id", F.explode(F.array(*map(F.lit, instants))).alias("at")).union(
+        ids.select("id", F.lit(None).cast("timestamp"))).union(spark.createDataFrame([(-5, seen[0])], "id long, at timestamp"))
+    found = history.states_at(revs, asked.union(asked)).collect()
+    for instant in instants:
+        want = sorted(map(str, history.revert_as_of(revs, instant).where("id is not null").collect()))
+        rows = [r.asDict() for r in found if r.at == instant]
+        assert sorted(str(Row(**{k: v for k, v in r.items() if k != "at"})) for r in rows) == want
+    assert {r.at for r in found} <= set(instants)
+    assert history.states_at(revs.limit(0), asked).collect() == []
+
+
 def _sequential_upsert(ledger_rows, import_rows, now):
     """Apply import batches one at a time, in order, with the preview rules."""
     import re
