@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablekit.operators import linalg, recommend
+from tablekit.operators import linalg, recommend, userpairs
 from tablekit.plans import recommend as jobs
 
 
@@ -144,3 +144,28 @@ def test_popular_items_add_few_candidates(spark):
     found = recommend.agreeing_candidates(ratings, 8)
     assert found.count() == 600 * 8 < recommend.co_rated_pairs(ratings).count() / 30
     assert {r.neighbor_id for r in found.where("user_id = '599'").collect()} == {f"{u:03d}" for u in range(1, 17, 2)}
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    for name in ("BLOCK_USERS", "SEARCH_USERS"):
+        monkeypatch.setattr(userpairs, name, 16)
+
+
+@pytest.fixture
+def crowd(spark):
+    # Made up for the test: everybody rated one item, some users always give 3.7.
+    draw = random.Random(3)
+    rows = [(f"{u}", f"{i}", 3.7 if u % 9 == 0 else draw.choice([0.0, 1.0, 2.5, 4.1])) for u in range(80)
+            for i in ["popular", *draw.sample(range(15), 4)]]
+    return spark.createDataFrame(rows, "user_id string, item_id string, rating double")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recommendations_join_no_common_items(crowd, small_blocks):
+    found = recommend.recommend_items(crowd, k=10)
+    assert "user_a" not in _plan(found)
+    assert found.count() > 0
