@@ -169,3 +169,11 @@ def test_recommendations_join_no_common_items(crowd, small_blocks):
     found = recommend.recommend_items(crowd, k=10)
     assert "user_a" not in _plan(found)
     assert found.count() > 0
+
+
+@pytest.mark.parametrize("min_support", [3])
+def test_nearest_users_rank_few_of_all_pairs(crowd, small_blocks, min_support):
+    assert userpairs.nearest_candidates(crowd, 2, min_support, 40).count() <= 80 * 2 * 2
+    want = recommend.top_neighbors(recommend.user_similarity(crowd, min_support=min_support), 2)
+    got = recommend.nearest_users(crowd, 2, min_support=min_support)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
