@@ -177,3 +177,18 @@ def test_nearest_users_rank_few_of_all_pairs(crowd, small_blocks, min_support):
     want = recommend.top_neighbors(recommend.user_similarity(crowd, min_support=min_support), 2)
     got = recommend.nearest_users(crowd, 2, min_support=min_support)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("measure", ["cosine"])
+def test_pairs_are_summed_where_blocks_of_users_meet(crowd, small_blocks, measure):
+    sims = recommend.user_similarity(crowd, measure)
+    # No join makes a row for each common item.
+    assert "Join" not in _plan(sims)
+    sim = {"msd": lambda: recommend.msd_similarity(crowd), "cosine": recommend.cosine_similarity,
+           "pearson": recommend.pearson_similarity}[measure]()
+    sums = recommend.pair_sums(recommend.co_rated_pairs(crowd)).withColumn("sim", sim)
+    want = {(r.user_a, r.user_b): (r.n, r.sim) for r in sums.collect()}
+    got = {(r.user_a, r.user_b): (r.n, r.sim) for r in sims.collect()}
+    assert len(got) == sims.count() == 80 * 79 // 2 and got.keys() == want.keys()
+    for pair, (n, value) in want.items():
+        assert got[pair] == (n, pytest.approx(value, abs=1e-12))
