@@ -179,7 +179,7 @@ def test_nearest_users_rank_few_of_all_pairs(crowd, small_blocks, min_support):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-@pytest.mark.parametrize("measure", ["cosine", "pearson"])
+@pytest.mark.parametrize("measure", ["msd", "cosine", "pearson"])
 def test_pairs_are_summed_where_blocks_of_users_meet(crowd, small_blocks, measure):
     sims = recommend.user_similarity(crowd, measure)
     # No join makes a row for each common item.
