@@ -192,3 +192,9 @@ def test_pairs_are_summed_where_blocks_of_users_meet(crowd, small_blocks, measur
     assert len(got) == sims.count() == 80 * 79 // 2 and got.keys() == want.keys()
     for pair, (n, value) in want.items():
         assert got[pair] == (n, pytest.approx(value, abs=1e-12))
+
+
+def test_baseline_similarity_joins_no_common_items(crowd, small_blocks):
+    sims = recommend.pearson_baseline_similarity(crowd, rounds=1)
+    assert "Join" not in _plan(sims)
+    assert sims.count() == 80 * 79 // 2
