@@ -148,7 +148,7 @@ def test_popular_items_add_few_candidates(spark):
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    for name in ("BLOCK_USERS", "SEARCH_USERS"):
+    for name in ("BLOCK_USERS", "SEARCH_USERS", "RATER_USERS"):
         monkeypatch.setattr(userpairs, name, 16)
 
 
@@ -198,3 +198,13 @@ def test_baseline_similarity_joins_no_common_items(crowd, small_blocks):
     sims = recommend.pearson_baseline_similarity(crowd, rounds=1)
     assert "Join" not in _plan(sims)
     assert sims.count() == 80 * 79 // 2
+
+
+def test_predictions_rank_few_raters_of_a_popular_item(crowd, small_blocks):
+    near = userpairs.nearest_raters(crowd, 3).where("item_id = 'popular'").collect()
+    assert len(near) == 80 * 5 and max(len(r.near) for r in near) == 3
+    got = {r.user_id: r for r in recommend.predict_ratings(crowd, k=3).where("item_id = 'popular'").collect()}
+    rating = {r.user_id: r.rating for r in crowd.where("item_id = 'popular'").collect()}
+    for user, best in crowd.transform(lambda r: recommend.nearest_users(r, 3)).toPandas().groupby("user_id"):
+        want = sum(best.sim * best.neighbor_id.map(rating)) / sum(best.sim)
+        assert got[user].actual_k == 3 and got[user].prediction == pytest.approx(want)
