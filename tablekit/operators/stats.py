@@ -93,9 +93,10 @@ def stats_report(readings: DataFrame, value: str = "value") -> DataFrame:
 def yearly_trend(readings: DataFrame, keys=("area", "type")) -> DataFrame:
     """Per group the slope of the least-squares line through its yearly means, per decade.
 
-    Every year weighs the same. The slope is null for a single year, and 0 below 1e-9.
+    Every year weighs the same, and years without a value are left out. The slope is null for a
+    single year, and 0 below 1e-9.
     """
-    means = readings.groupBy(*keys, "year").agg(F.avg("value").alias("mean"))
+    means = readings.groupBy(*keys, "year").agg(F.avg("value").alias("mean")).where(F.col("mean").isNotNull())
     slope = F.regr_slope(F.col("mean"), F.col("year")) * 10
     fitted = means.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("int").alias("years"),

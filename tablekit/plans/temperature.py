@@ -121,9 +121,10 @@ def temperature_trend_job(spark: SparkSession, root: str) -> DataFrame:
 
     Misread years and marker values such as 9999 are left out.
     """
-    readings = usable_readings(landed_lines(spark, root)).where(
-        F.col("year").between(1000, 9999) & F.col("value").between(-1000, 1000))
-    return stats.yearly_trend(readings)
+    # As a filter, these ranges would be pushed below the parsing and repeat it for every bound.
+    plausible = F.col("year").between(1000, 9999) & F.col("value").between(-1000, 1000)
+    readings = usable_readings(landed_lines(spark, root))
+    return stats.yearly_trend(readings.withColumn("value", F.when(plausible, F.col("value"))))
 
 
 def quarantine(spark: SparkSession, report_dir: str) -> DataFrame:

@@ -50,3 +50,10 @@ def test_report_reads_only_needed_columns(spark):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/temperature_lines.parquet")
     plan = _plan(stats.stats_report(usable_readings(lines)))
     assert "ReadSchema: struct<path:string,line:string>" in plan
+
+
+def test_trend_parses_lines_no_more_often_than_the_report(spark):
+    root = data_dir("sf0.001")
+    trend, report = (job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+                     for job in (temperature.temperature_trend_job, temperature.temperature_report_by_type_job))
+    assert 0 < trend.count("split(") <= report.count("split(")
