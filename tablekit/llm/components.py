@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.text import stage
+from tablekit.llm.text import discard, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,8 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while not _all_stars(edges):
         ways = edges.select(F.col("a").alias("node"), F.col("b").alias("near"))
-        edges = linked(ways.union(edges.select("b", "a")), large=True)
-        edges = stage(linked(edges.select(F.col("a").alias("node"), F.col("b").alias("near")), large=False), "edges")
+        hooked = linked(ways.union(edges.select("b", "a")), large=True)
+        before, edges = edges, stage(
+            linked(hooked.select(F.col("a").alias("node"), F.col("b").alias("near")), large=False), "edges")
+        discard(before)
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablekit.llm.components import connected_components
 from tablekit.llm.folds import chunks_of
 from tablekit.llm.shingles import mix, shingle_sets
-from tablekit.llm.text import release_shuffles, stage
+from tablekit.llm.text import discard, release_shuffles, stage
 
 #: Shingle frequencies are counted in this many hash buckets, so the table of counts has a fixed size.
 FREQUENCY_BUCKETS = 1 << 18
@@ -33,6 +33,8 @@ RANGES = 64
 PARITY = [f"parity_{i}" for i in range(4)]
 #: Texts are turned into sets this many at a time.
 ROWS = 256
+#: Up to this many ids of about 16 bytes are broadcast to pick their texts; more are joined by a shuffle of all texts.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def shingle_frequencies(docs: DataFrame, text: str, size: int) -> np.ndarray:
@@ -115,6 +117,8 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     pairs = stage(pairs.distinct(), "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    if involved.count() <= MAX_BROADCAST_IDS:
+        involved = F.broadcast(involved)
     few = stage(texts.join(involved, "doc_id", "left_semi"), "pair-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,7 +132,9 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     left = few.select(F.col("doc_id").alias("a"), F.col("text").alias("l_text"))
     right = few.select(F.col("doc_id").alias("b"), F.col("text").alias("r_text"))
     release_shuffles(pairs.sparkSession)
-    return stage(pairs.join(left, "a").join(right, "b").mapInPandas(compare, "a long, b long"), "links")
+    links = stage(pairs.join(left, "a").join(right, "b").mapInPandas(compare, "a long, b long"), "links")
+    discard(pairs, few)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -146,6 +152,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     classes = stage(rows.where("n > 0").groupBy(*name).agg(F.min("doc_id").alias("node")), "classes")
     nodes = classes.where("node is not null").select(F.col("node").alias("doc_id"), *name)
     sets = stage(rows.join(nodes, ["doc_id", *name], "left_semi").dropDuplicates(["doc_id", *name]), "sets")
+    named = stage(rows.select("doc_id", *name), "set-names")
+    discard(rows)
+    release_shuffles(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     tokens = sets.select("doc_id", F.posexplode_outer("prefix").alias("pos", "token"))
@@ -164,13 +173,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
     left = grouped.join(open_tokens, "token", "left_semi").join(sets.select("doc_id", "n", "ranges", *PARITY), "doc_id")
     left = stage(left, "open-tokens")
+    discard(shared, sets)
     columns = ("token", "doc_id", "n", "pos", "component", "ranges", *PARITY)
     rest = _side(left, "l", *columns).join(_side(left, "r", *columns), "token").where(
         (F.col("l_component") < F.col("r_component")) & _reachable(percent) & _may_be_similar(percent)
     ).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
     links = links.unionAll(verified(rest, texts, size, percent))
+    discard(left)
 
     groups = connected_components(links)
-    named = classes.join(groups, "node", "left").select(*name, F.coalesce("component", "node").alias("component_id"))
-    return rows.select("doc_id", *name).join(named, name, "left").select(
+    found = classes.join(groups, "node", "left").select(*name, F.coalesce("component", "node").alias("component_id"))
+    return named.join(found, name, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

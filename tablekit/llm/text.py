@@ -6,12 +6,16 @@ import gc
 import string
 import uuid
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.session import shared_dir
 
+#: The folders that ``stage`` wrote in this run, by the tables that read them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 #: The white space that the operators ignore: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -48,7 +52,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{shared_dir(df.sparkSession)}/tablekit/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Delete what ``stage`` wrote for these tables, once no later step reads them."""
+    for table in staged:
+        spark = table.sparkSession
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:

@@ -4,11 +4,13 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from tablekit.llm import exact_dedup, line_dedup, ngram_join
 from tablekit.llm.components import connected_components
+from tablekit.session import shared_dir
 
 SCHEMA = "doc_id long, text string, entry string, key long"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -129,6 +131,15 @@ def test_similar_documents_of_an_empty_table_and_without_ids(spark):
     assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(None, 4), (4, 4), (None, None)])
 
 
+def test_similar_documents_keep_no_texts_or_shingles_on_disk(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:"), "tablekit/corpus")
+    before = set(folder.glob("*"))
+    found = ngram_join.near_duplicate_groups(documents(spark, ROWS))
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before}
+    assert left <= {"classes", "set-names", "links", "edges"}
+    assert found.count() == len(ROWS)
+
+
 def test_connected_components(spark):
     # A long chain, a star and a pair.
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(7, 3), (3, 7)]
