@@ -180,6 +180,25 @@ def test_pairs_are_summed_where_blocks_of_users_meet(crowd, small_blocks, measur
         assert got[pair] == (n, pytest.approx(value, abs=1e-12))
 
 
+def test_more_users_make_larger_blocks_not_more_of_them(crowd, monkeypatch):
+    # Two users a block would send each of the 80 to 41 blocks.
+    met = userpairs._met(crowd, "rating", 2, 2, once=True)
+    assert met.count() == 80 * (userpairs.MOST_BLOCKS + 1)
+    # Only when its ratings would not fit in memory is a block divided further.
+    monkeypatch.setattr(userpairs, "BLOCK_RATINGS", 20)
+    assert userpairs._met(crowd, "rating", 2, 2, once=True).count() == 80 * (80 * 5 // 20 + 1)
+    assert recommend.user_similarity(crowd, "pearson").distinct().count() == 80 * 79 // 2
+
+
+@pytest.mark.parametrize("users", [0, 1, 3])
+def test_blocks_without_users_are_skipped(spark, monkeypatch, users):
+    monkeypatch.setattr(userpairs, "BLOCK_USERS", 1)
+    rows = [(str(u), "popular", 1.0) for u in range(users)]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id string, rating double")
+    pairs = recommend.user_similarity(ratings).select("user_a", "user_b").collect()
+    assert sorted(map(tuple, pairs)) == [(str(a), str(b)) for a in range(users) for b in range(a + 1, users)]
+
+
 def test_baseline_similarity_joins_no_common_items(crowd, small_blocks):
     sims = recommend.pearson_baseline_similarity(crowd, rounds=1)
     assert "Join" not in _plan(sims)
