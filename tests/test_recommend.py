@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablekit.operators import linalg, recommend, userpairs
 from tablekit.plans import recommend as jobs
@@ -190,6 +191,14 @@ def test_more_users_make_larger_blocks_not_more_of_them(crowd, monkeypatch):
     assert recommend.user_similarity(crowd, "pearson").distinct().count() == 80 * 79 // 2
 
 
+def test_every_two_blocks_are_correlated_in_a_partition_of_their_own(crowd, monkeypatch):
+    monkeypatch.setattr(userpairs, "BLOCK_USERS", 20)
+    sims = recommend.user_similarity(crowd, "pearson")
+    counts = sims.groupBy(F.spark_partition_id()).count().collect()
+    # Four blocks meet one another and themselves.
+    assert len(counts) == 4 * 5 // 2 and sum(r["count"] for r in counts) == 80 * 79 // 2
+
+
 @pytest.mark.parametrize("users", [0, 1, 3])
 def test_blocks_without_users_are_skipped(spark, monkeypatch, users):
     monkeypatch.setattr(userpairs, "BLOCK_USERS", 1)
