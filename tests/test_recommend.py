@@ -191,6 +191,13 @@ def test_more_users_make_larger_blocks_not_more_of_them(crowd, monkeypatch):
     assert recommend.user_similarity(crowd, "pearson").distinct().count() == 80 * 79 // 2
 
 
+@pytest.mark.parametrize("measure", ["msd", "cosine", "pearson"])
+def test_pairs_with_equal_results_lie_together(crowd, measure):
+    # All users are compared at once here.
+    found = [(r.n, r.sim) for r in recommend.user_similarity(crowd, measure).collect()]
+    assert len(found) == 80 * 79 // 2 and found == sorted(found)
+
+
 def test_every_two_blocks_are_correlated_in_a_partition_of_their_own(crowd, monkeypatch):
     monkeypatch.setattr(userpairs, "BLOCK_USERS", 20)
     sims = recommend.user_similarity(crowd, "pearson")
