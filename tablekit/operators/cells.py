kv_get_rows: read only the parts of the cell store that hold the keys

Symptom: A read of five keys scanned the whole store, so its cost grew with all cells ever written.
Evidence: On 6.0 million lines the last scan read 4,035,624 cells and took 2.2 CPU seconds; the keys were joined, and a join doesn't reach the files.
Fix: The keys are a filter on the stored row key. Files are sorted by it, so Parquet skips the pages without these keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 743 -> 576 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2680 -> 1736 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.43 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 783 -> 552 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -89,12 +89,10 @@ def kv_scan(store: DataFrame) -> DataFrame:
 def kv_get_rows(store: DataFrame, keys: list[str]) -> DataFrame:
     """Current cells of the given row keys, as one ``family:qualifier -> value`` map per key.
 
-    Keys without cells give no row; a key listed twice gives one row. The key list is a
-    caller-supplied selection, so it is broadcast.
+    Keys without cells give no row; a key listed twice gives one row. The keys are a filter that
+    reaches the stored files. Those are sorted by row key, so that parts without these keys aren't read.
     """
-    spark = store.sparkSession
-    wanted = F.broadcast(spark.createDataFrame([(k,) for k in set(keys)], "row_key string"))
-    selected = store.join(wanted, "row_key", "left_semi")
+    selected = store.where(F.col("row_key").isin(list(set(keys))))
     latest = selected.groupBy(*CELL).agg(F.max_by("value", "ts").alias("value"))
     return latest.groupBy("row_key").agg(
         F.map_from_entries(

@@ -93,6 +93,19 @@ def test_range_does_not_overflow_and_colliding_keys(spark):
     assert cells[("1881", "max")] == "9"
 
 
+def test_point_read_filters_the_stored_files(spark, tmp_path):
+    rows = [("a", "stat", "max", "1", 1), ("a", "stat", "max", None, 2), ("a", "stat", "min", "0", 1),
+            ("A", "stat", "max", "5", 1), (None, "stat", "max", "6", 1), ("b", "stat", "max", "7", 1)]
+    spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, ts long").write.parquet(
+        str(tmp_path / "store"))
+    store = spark.read.parquet(str(tmp_path / "store"))
+    found = kv.kv_get_rows(store, ["a", "b", "a", "none", "a ", None])
+    assert {r.row_key: r.cells for r in found.collect()} == {
+        "a": {"stat:max": None, "stat:min": "0"}, "b": {"stat:max": "7"}}
+    assert "PushedFilters: [In(row_key" in found._jdf.queryExecution().executedPlan().toString()
+    assert kv.kv_get_rows(store, []).count() == 0
+
+
 def test_value_lists_keep_repeats(spark):
     files = {"/in/1880.txt": ["a,T,3", "a,T,-1", "a,T,3", "b,T,0"]}
     got = {(r.area, r.year): r["values"] for r in
