kv_get_rows: match years and values of landed lines with one pattern each

Symptom: Half of the CPU time behind the cell store went into parsing lines.
Evidence: On 6.0 million lines the scan took 60.2 of 125 CPU seconds. Spark tests the lines before it reads their fields, and each time two patterns and a replacement ran for the value, and the year's pattern twice.
Fix: One pattern finds the value between its spaces and one the year; text that isn't a 32-bit number is still null.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 743 -> 576 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2680 -> 1736 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.43 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 783 -> 552 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -16,8 +16,7 @@ def base_name(path: Column) -> Column:
 
 def first_digit_run(text: Column) -> Column:
     """The first run of ASCII digits as an int; null when there is none (or it overflows)."""
-    digits = F.regexp_extract(text, "([0-9]+)", 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.regexp_extract(text, "([0-9]+)", 1).try_cast("int")
 
 
 def year_from_path(path: Column) -> Column:
@@ -41,5 +40,4 @@ def strict_int32(text: Column) -> Column:
 
 def trimmed_int32(text: Column) -> Column:
     """Like ``strict_int32`` after removing surrounding ASCII white space."""
-    stripped = F.regexp_replace(text, f"^{ASCII_SPACE}+|{ASCII_SPACE}+$", "")
-    return strict_int32(stripped)
+    return F.regexp_extract(text, f"^{ASCII_SPACE}*([+-]?[0-9]+){ASCII_SPACE}*\\z", 1).try_cast("int")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.functions.parsing import trimmed_int32, year_from_path
 from tablekit.operators import cells as kv
 from tablekit.operators import stats
 from tablekit.operators.readings import parse_reading_lines, parse_table_lines, usable_readings
@@ -106,6 +107,29 @@ def test_point_read_filters_the_stored_files(spark, tmp_path):
     assert kv.kv_get_rows(store, []).count() == 0
 
 
+def test_values_and_years_are_matched_once_where_lines_are_chosen_and_once_where_they_are_read(spark):
+    plan = usable_readings(lines_df(spark, GOLDEN))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < sum(plan.count(f"{name}(") for name in ("regexp_extract", "regexp_replace", "RLIKE")) <= 4
+
+
+# Made-up value fields: space around a whole 32-bit number is dropped, anything else makes the field unusable.
+@pytest.mark.parametrize("field,value", [
+    ("5", 5), (" \t+5\r\n", 5), ("\x0b-07\f", -7), ("2147483647", 2147483647), ("2147483648", None), ("", None),
+    (" ", None), ("-", None), ("5 5", None), ("5.0", None), ("5\u00a0", None), ("5\u2028", None), ("5 \u0085", None),
+    ("\u0665", None), (None, None),
+])
+def test_value_fields(spark, field, value):
+    row = spark.createDataFrame([(field,)], "text string").select(trimmed_int32(F.col("text"))).first()
+    assert row[0] == value
+
+
+@pytest.mark.parametrize("path,year", [
+    ("/in/1/t 1880 (2).txt", 1880), ("/in/1880/notes.txt", None), ("99999999999.txt", None), ("", None), (None, None),
+])
+def test_years_of_paths(spark, path, year):
+    assert spark.createDataFrame([(path,)], "path string").select(year_from_path(F.col("path"))).first()[0] == year
+
+
 def test_value_lists_keep_repeats(spark):
     files = {"/in/1880.txt": ["a,T,3", "a,T,-1", "a,T,3", "b,T,0"]}
     got = {(r.area, r.year): r["values"] for r in
