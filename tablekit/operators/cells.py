@@ -37,18 +37,19 @@ def stats_to_cells(grains: DataFrame, family: str = "stat") -> DataFrame:
         .otherwise(F.concat_ws(",", F.col("year").cast("string"), F.col("area")))
     )
     rank = F.coalesce(*[F.when(F.col("grain") == g, F.lit(r)) for g, r in GRAIN_ORDER.items()])
-    stats = F.struct(
-        F.col("max_value").cast("string").alias("max"),
-        F.col("min_value").cast("string").alias("min"),
-        (F.col("max_value") - F.col("min_value")).cast("string").alias("sub"),
-        trunc_div(F.col("total"), F.col("n")).cast("string").alias("avg"),
-    )
     keyed = grains.where(F.col("n") > 0).select(
-        row_key.alias("row_key"), rank.alias("_rank"), stats.alias("_s")
+        row_key.alias("row_key"),
+        rank.alias("_rank"),
+        F.col("max_value").alias("max"),
+        F.col("min_value").alias("min"),
+        trunc_div(F.col("total"), F.col("n")).alias("avg"),
     )
-    winners = keyed.groupBy("row_key").agg(F.max_by("_s", "_rank").alias("_s"))
+    # Numbers, unlike text and structs, are aggregated by hash: row keys needn't be sorted.
+    winners = keyed.groupBy("row_key").agg(
+        *[F.max_by(name, "_rank").alias(name) for name in ("max", "min", "avg")]
+    ).withColumn("sub", F.col("max") - F.col("min"))
     entries = F.array(
-        *[F.struct(F.lit(q).alias("qualifier"), F.col("_s")[q].alias("value")) for q in STAT_QUALIFIERS]
+        *[F.struct(F.lit(q).alias("qualifier"), F.col(q).cast("string").alias("value")) for q in STAT_QUALIFIERS]
     )
     return winners.select(
         "row_key", F.lit(family).alias("family"), F.inline(entries)

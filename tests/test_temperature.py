@@ -94,6 +94,11 @@ def test_range_does_not_overflow_and_colliding_keys(spark):
     assert cells[("1881", "max")] == "9"
 
 
+def test_cells_are_found_without_sorting_row_keys(spark):
+    cells = kv.stats_to_cells(_grains(spark, GOLDEN))
+    assert "SortAggregate" not in cells._jdf.queryExecution().executedPlan().toString()
+
+
 def test_point_read_filters_the_stored_files(spark, tmp_path):
     rows = [("a", "stat", "max", "1", 1), ("a", "stat", "max", None, 2), ("a", "stat", "min", "0", 1),
             ("A", "stat", "max", "5", 1), (None, "stat", "max", "6", 1), ("b", "stat", "max", "7", 1)]
