@@ -1,6 +1,8 @@
 """Recommendation jobs against brute-force NumPy/pandas versions over the same ratings."""
 
 import random
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -126,6 +128,33 @@ def test_hot_item_blocks_give_the_same_pairs(spark):
     assert len(plain) == 60 * 59 // 2
 
 
+def test_partitions_of_pairs_follow_the_pairs_not_the_ratings(crowd, monkeypatch):
+    few = recommend.co_rated_pairs(crowd)
+    built = sum(r["count"] ** 2 for r in crowd.groupBy("item_id").count().collect()) / 2
+    monkeypatch.setattr(recommend, "TASK_PAIRS", 100)
+    many = recommend.co_rated_pairs(crowd)
+    assert f"_kb#{{}}, {int(built // 100) + 1})" in re.sub(r"#\d+", "#{}", _plan(many))
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
+
+
+def test_items_are_compared_as_numbers_and_rank_as_text(spark, monkeypatch):
+    draw = random.Random(3)
+    # Made up for the test: many equal similarities, ids that sort otherwise as numbers, rows that come twice, and nulls.
+    items = ["10", "9", "1", "", "a", "B", "\u00e4", "\U0001f600", "\uffee", "09"]
+    rows = [(str(u), i, draw.choice([1.0, 2.0])) for u in range(30) for i in draw.sample(items, 4)]
+    rows += rows[:5] + [("1", None, 1.0), (None, "9", 1.0), (None, "10", 1.0), ("alone", "rare", 1.0), ("2", "9", None)]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id string, rating double")
+    sims = recommend.item_similarity(ratings).withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
+    want = recommend.top_neighbors(sims, 3).withColumnRenamed("user_id", "item_id")
+    compared, compare = [], recommend.item_similarity
+    monkeypatch.setattr(recommend, "item_similarity", lambda r, *a: compared.append(r) or compare(r, *a))
+    got = recommend.item_neighbors(ratings, 3)
+    assert dict(compared[0].dtypes)["item_id"] == "bigint"
+    assert got.dtypes == want.dtypes
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert recommend.item_neighbors(ratings.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("width", [1, 5, 64])
 def test_nearest_users_equal_the_best_of_all_pairs(spark, width):
     draw = random.Random(width)
